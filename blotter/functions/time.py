@@ -63,3 +63,15 @@ def month_name(month: Column | str) -> Column:
     month = F.col(month) if isinstance(month, str) else month
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])
     return F.when(month.between(1, 12), F.element_at(names, month.cast("int")))
+
+
+def epoch_micros(ntz: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` wall-clock time, in any session zone.
+
+    The wall-clock fields are rebuilt as a UTC instant, so differences between
+    two such values never gain or lose a daylight-saving hour.
+    """
+    c = F.col(ntz) if isinstance(ntz, str) else ntz
+    utc = F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                           F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
+    return F.unix_micros(utc)

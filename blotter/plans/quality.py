@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.time import epoch_micros
 from blotter.operators.lookups import (
     HIGH_TIER,
     bounded_broadcast,
@@ -193,7 +194,7 @@ def approx_report_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     first = first_publications(Tables(spark, tables_dir).incidents(),
                                ["date_text", "area", "primary_type", "arrest"])
     first = first.filter(is_dated())
-    delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("updated_on")) / F.lit(3.6e9)
+    delay = (epoch_micros("updated_on") - epoch_micros("event_time")) / F.lit(3.6e9)
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     out = first.groupBy("year").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
     return out.select("year", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
