@@ -33,13 +33,14 @@ from blotter.session import scratch_path
 from blotter.sources.curated import IncidentStore
 from blotter.sources.tables import INCIDENT_COLUMNS, Tables
 
-# Checks of a current row that keep it out of the dated rows, in reporting order.
+# Checks of a current row that keep it out of the dated rows, in reporting order:
+# (reason, column that must be present).
 QUARANTINE_CHECKS = [
-    ("date_missing", F.col("date_text").isNull()),
-    ("area_missing", F.col("area").isNull()),
-    ("type_missing", F.col("primary_type").isNull()),
-    ("arrest_missing", F.col("arrest").isNull()),
-    ("date_unparseable", F.col("event_time").isNull()),
+    ("date_missing", "date_text"),
+    ("area_missing", "area"),
+    ("type_missing", "primary_type"),
+    ("arrest_missing", "arrest"),
+    ("date_unparseable", "event_time"),
 ]
 
 SECOND_DELIVERY_FROM = datetime.datetime(2024, 1, 1)
@@ -108,7 +109,8 @@ def enrich_incidents(spark: SparkSession, tables_dir: str, output: str | None =
 
 def quarantine_reason() -> F.Column:
     expr = None
-    for name, failed in QUARANTINE_CHECKS:
+    for name, column in QUARANTINE_CHECKS:
+        failed = F.col(column).isNull()
         expr = F.when(failed, F.lit(name)) if expr is None else expr.when(failed, F.lit(name))
     return expr
 

@@ -2,12 +2,14 @@
 
 Jobs that cut lineage, keep streaming state or stage intermediate tables write
 under the folder the cluster names in ``spark.checkpoint.dir`` (shared storage
-such as HDFS or an object store).  Nothing here falls back to a machine-local
-folder: a session without that setting is a configuration error.
+such as HDFS or an object store).  On a cluster a session without that
+setting is a configuration error.  Only a ``local[...]`` session, where driver
+and executors share one machine, gets a fresh temporary folder instead.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +23,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at shared storage before "
-            "running jobs that keep state or cut lineage"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at shared storage before "
+                "running jobs that keep state or cut lineage"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

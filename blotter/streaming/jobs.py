@@ -18,9 +18,15 @@ from blotter.operators.lookups import HIGH_TIER, with_offence_categories, with_t
 from blotter.operators.populations import is_dated, with_event_fields
 from blotter.operators.shares import with_share
 from blotter.operators.versions import latest_versions
-from blotter.plans.curation import classify_rows
+from blotter.plans.curation import (
+    CURRENT_INCIDENT_VERSIONS_SQL,
+    QUARANTINE_INCIDENT_REPORTS_SQL,
+    classify_rows,
+)
+from blotter.plans.distributions import CATEGORY_MIX_ALL_MONTHS_SQL, INCIDENTS_PER_YEAR_SQL
 from blotter.plans.profiles import profile_periods, typed_profile
-from blotter.plans.rates import rate_panel, roll_up_periods
+from blotter.plans.rates import THEFT_RATE_PANEL_SQL, rate_panel, roll_up_periods
+from blotter.plans.sql import with_populations
 from blotter.session import scratch_path
 from blotter.sources.curated import IncidentStore
 from blotter.sources.tables import INCIDENT_COLUMNS, Tables
@@ -131,3 +137,17 @@ def stream_quarantine_reports(spark: SparkSession, tables_dir: str, workdir: str
     routed = spark.read.option("basePath", log).parquet(log)
     current = latest_versions(routed.select("incident_id", "updated_on", "date_text", "reason"))
     return current.filter(F.col("reason").isNotNull())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# A stream's final result equals the batch job over the whole table.
+
+STREAM_CURRENT_VERSIONS_SQL = CURRENT_INCIDENT_VERSIONS_SQL
+STREAM_INCIDENTS_PER_YEAR_SQL = INCIDENTS_PER_YEAR_SQL
+STREAM_CATEGORY_MIX_BY_MONTH_SQL = CATEGORY_MIX_ALL_MONTHS_SQL
+STREAM_QUARANTINE_REPORTS_SQL = QUARANTINE_INCIDENT_REPORTS_SQL
+STREAM_THEFT_RATE_PANEL_SQL = THEFT_RATE_PANEL_SQL
+STREAM_AREA_DAILY_COUNTS_SQL = with_populations("""
+SELECT area, CAST(event_time AS DATE) AS day, count(*) AS incidents, count(*) FILTER (WHERE arrest) AS arrests
+FROM dated GROUP BY 1, 2
+""")
