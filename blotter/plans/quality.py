@@ -2,9 +2,11 @@
 
 These jobs monitor deliveries: defects per check, revisions, population
 sizes, lookup coverage, publication delays and distinct-value estimates.
-Exact counts are single aggregations with partial (map-side) combining;
-the estimates use Spark's HyperLogLog++ and Greenwald-Khanna sketches, which
-merge partial sketches instead of shuffling values.
+Exact counts are single aggregations with partial (map-side) combining.
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``): small
+groups stay in the sketch's exact coupon-list mode, large ones use at most
+16 KB per group, and partial sketches are merged instead of shuffling values.
+Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``).
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from blotter.operators.versions import earliest_versions
 from blotter.plans.sql import with_populations
 from blotter.sources.tables import Tables
 
-DISTINCT_RSD = 0.01
+HLL_LG_K = 14  # 2^14 buckets: about 0.8% relative standard error
 QUANTILE_ACCURACY = 10_000
 
 
@@ -173,12 +175,17 @@ def area_point_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(lon).alias("min_longitude"), F.max(lon).alias("max_longitude"))
 
 
+def distinct_estimate(column: str, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated number of distinct non-null values of ``column`` in a group, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
+
 def approx_distinct_blocks_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct exact block values per area (HyperLogLog++, 1% standard error)."""
+    """Estimated distinct exact block values per area (HLL sketch, about 0.8% standard error)."""
     cur = current_rows(Tables(spark, tables_dir).incidents(), ["area", "block"])
     cur = cur.filter(F.col("area").isNotNull() & F.col("block").isNotNull())
     return cur.groupBy("area").agg(
-        F.approx_count_distinct("block", DISTINCT_RSD).cast("double").alias("distinct_blocks"))
+        distinct_estimate("block").alias("distinct_blocks"))
 
 
 def approx_distinct_cases_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +193,7 @@ def approx_distinct_cases_by_year(spark: SparkSession, tables_dir: str) -> DataF
     feed = Tables(spark, tables_dir).incidents()
     return feed.groupBy("source_year").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("case_number", DISTINCT_RSD).cast("double").alias("distinct_cases"))
+        distinct_estimate("case_number").alias("distinct_cases"))
 
 
 def approx_report_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

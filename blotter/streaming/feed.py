@@ -19,5 +19,5 @@ def read_incident_stream(spark: SparkSession, folder: str, file_glob: str = "*.p
 
 def incident_table_stream(spark: SparkSession, tables_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the ``incident_reports.parquet`` table of a dataset folder."""
-    return read_incident_stream(spark, tables_dir, "incident_reports.parquet", max_files_per_trigger)
+    """Stream the incident files of a dataset folder (``incident_reports*.parquet``, one file per delivery)."""
+    return read_incident_stream(spark, tables_dir, "incident_reports*.parquet", max_files_per_trigger)
