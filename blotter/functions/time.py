@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted date text: MM/dd/yyyy hh:mm:ss followed by AM or PM.
-DATE_TEXT_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
+DATE_TEXT_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M$"
 
 # English month names, January first.
 MONTH_NAMES = [
@@ -39,22 +39,20 @@ MONTH_NAMES = [
 
 
 def parse_event_time(text: Column | str) -> Column:
-    """Parse ``MM/dd/yyyy hh:mm:ss AM`` text to ``timestamp_ntz``; null when it does not match."""
+    """Parse ``MM/dd/yyyy hh:mm:ss AM`` text to ``timestamp_ntz``; null when it does not match.
+
+    One regular-expression test validates the shape; the fields are then cut
+    out by fixed position (cheap ``substring`` calls rather than one regex
+    extraction per field), since every accepted text has the same layout.
+    """
     text = F.col(text) if isinstance(text, str) else text
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, DATE_TEXT_PATTERN, i)
-
-    clock_hour = part(4).try_cast("int")
-    hour24 = (clock_hour % 12) + F.when(part(7) == "PM", 12).otherwise(0)
-    stamp = F.try_make_timestamp_ntz(
-        part(3).try_cast("int"),
-        part(1).try_cast("int"),
-        part(2).try_cast("int"),
-        hour24,
-        part(5).try_cast("int"),
-        part(6).try_cast("int"),
-    )
+    def field(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
+
+    clock_hour = field(12, 2)
+    hour24 = (clock_hour % 12) + F.when(F.substring(text, 21, 2) == "PM", 12).otherwise(0)
+    stamp = F.try_make_timestamp_ntz(field(7, 4), field(1, 2), field(4, 2), hour24, field(15, 2), field(18, 2))
     return F.when(text.rlike(DATE_TEXT_PATTERN) & clock_hour.between(1, 12), stamp)
 
 

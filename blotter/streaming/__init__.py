@@ -7,12 +7,14 @@ Two patterns, both restart-safe through the query checkpoint:
   collapse before the shuffle) and written with ``overwrite`` to its own
   ``batch=<id>`` folder.  A replayed batch rewrites the same folder; readers
   merge all folders with "latest ``updated_on`` wins".
-* **Retracting counters** (per-year, per-month, per-day and panel counts):
-  ``applyInPandasWithState`` keyed by ``incident_id`` keeps each incident's
-  latest version and the group it counts in.  When a newer version arrives it
-  emits ``-1`` for the old group and ``+1`` for the new one; stale versions and
-  copies emit nothing.  ``foreachBatch`` folds those deltas into a small
-  aggregate snapshot written per batch id, so replaying a batch after a
-  failure reproduces the same snapshot instead of counting twice.  Nothing is
-  ever dropped for lateness: no watermark evicts state.
+* **Latest-version counters** (per-year, per-month, per-day and panel
+  counts): a streaming aggregation keyed by ``incident_id`` keeps, in the
+  checkpointed state store, the group each incident's latest version counts
+  in (``max_by`` on the version, so stale versions and copies never win, and
+  the partial aggregation step collapses copies before the shuffle).  Each
+  trigger ``foreachBatch`` aggregates that per-incident state into a small
+  count snapshot written under its batch id, so a batch replayed after a
+  failure rewrites the same snapshot instead of counting twice.  All of it
+  runs in the JVM; no Python runs per incident.  Nothing is dropped for
+  lateness: no watermark evicts state.
 """

@@ -31,7 +31,7 @@ from blotter.session import scratch_path
 from blotter.sources.curated import IncidentStore
 from blotter.sources.tables import INCIDENT_COLUMNS, Tables
 from blotter.streaming.feed import incident_table_stream
-from blotter.streaming.state import SnapshotTable, contribution_deltas, fold_deltas, run_available
+from blotter.streaming.state import SnapshotTable, count_snapshot, latest_contributions, run_available
 
 
 def _workdir(spark: SparkSession, workdir: str | None, purpose: str) -> str:
@@ -40,15 +40,17 @@ def _workdir(spark: SparkSession, workdir: str | None, purpose: str) -> str:
 
 def _counting_stream(stream: DataFrame, contribution: F.Column, keys_schema: str, keys: list[str],
                      measures: dict[str, F.Column], workdir: str) -> DataFrame:
-    """Run a retracting counter and return its final snapshot."""
-    deltas = contribution_deltas(stream, contribution)
-    snapshot_schema = ", ".join([keys_schema] + [f"{m} bigint" for m in measures])
+    """Maintain per-incident latest contributions and return the final count snapshot."""
+    state = latest_contributions(stream, contribution)
+    snapshot_schema = ", ".join([f"{k} {t}" for k, t in (kt.strip().split(" ") for kt in keys_schema.split(","))
+                                 if k in keys] + [f"{m} bigint" for m in measures])
     snapshots = SnapshotTable(stream.sparkSession, f"{workdir}/snapshots", snapshot_schema)
 
     def parse(d: DataFrame) -> DataFrame:
-        return d.withColumn("_k", F.from_json("contribution", keys_schema)).select("_k.*", "sign")
+        return d.withColumn("_k", F.from_json("contribution", keys_schema)).select("_k.*")
 
-    run_available(deltas, fold_deltas(snapshots, keys, measures, parse), f"{workdir}/checkpoint")
+    run_available(state, count_snapshot(snapshots, keys, measures, parse), f"{workdir}/checkpoint",
+                  output_mode="complete")
     return snapshots.latest()
 
 
@@ -71,7 +73,7 @@ def stream_incidents_per_year(spark: SparkSession, tables_dir: str, workdir: str
     root = _workdir(spark, workdir, "stream-per-year")
     stream = with_event_fields(incident_table_stream(spark, tables_dir, max_files_per_trigger))
     contribution = F.when(is_dated(), F.to_json(F.struct("year")))
-    counts = _counting_stream(stream, contribution, "year int", ["year"], {"incidents": F.col("sign")}, root)
+    counts = _counting_stream(stream, contribution, "year int", ["year"], {"incidents": F.lit(1)}, root)
     return with_share(counts).orderBy("year")
 
 
@@ -84,7 +86,7 @@ def stream_category_mix_by_month(spark: SparkSession, tables_dir: str, workdir:
     stream = with_offence_categories(stream, t.offence_categories(), short="category", long=None)
     contribution = F.when(is_dated(), F.to_json(F.struct("month", "category")))
     counts = _counting_stream(stream, contribution, "month int, category string", ["month", "category"],
-                              {"incidents": F.col("sign")}, root)
+                              {"incidents": F.lit(1)}, root)
     out = with_share(counts, within=["month"])
     return out.select("month", month_name("month").alias("month_name"), "category", "incidents", "share")
 
@@ -96,7 +98,7 @@ def stream_area_daily_counts(spark: SparkSession, tables_dir: str, workdir: str
     stream = with_event_fields(incident_table_stream(spark, tables_dir, max_files_per_trigger))
     contribution = F.when(is_dated(), F.to_json(F.struct(
         "area", F.to_date("event_time").alias("day"), F.col("arrest").cast("int").alias("arrest"))))
-    measures = {"incidents": F.col("sign"), "arrests": F.col("sign") * F.col("arrest")}
+    measures = {"incidents": F.lit(1), "arrests": F.col("arrest")}
     return _counting_stream(stream, contribution, "area int, day date, arrest int", ["area", "day"],
                             measures, root).select("area", "day", "incidents", "arrests")
 
@@ -110,7 +112,7 @@ def stream_theft_rate_panel(spark: SparkSession, tables_dir: str, workdir: str |
     contribution = F.when((F.col("tier") == HIGH_TIER) & F.col("area").isNotNull(),
                           F.to_json(F.struct("area", "source_year")))
     area_years = _counting_stream(stream, contribution, "area int, source_year int", ["area", "source_year"],
-                                  {"incidents": F.col("sign")}, root)
+                                  {"incidents": F.lit(1)}, root)
     periods = profile_periods(typed_profile(t.area_profiles()))
     return rate_panel(roll_up_periods(area_years), periods)
 

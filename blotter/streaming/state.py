@@ -1,62 +1,31 @@
-"""Streaming state helpers: retracting per-incident contributions and per-batch snapshots."""
+"""Streaming state helpers: latest per-incident contributions and per-batch snapshots."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.functions.time import epoch_micros
 
-DELTA_SCHEMA = "contribution string, sign int"
-STATE_SCHEMA = "version long, contribution string"
-
 
 def version_micros(col: str = "updated_on") -> F.Column:
     """Microseconds since 1970-01-01 of a ``timestamp_ntz``, free of any time zone."""
     return epoch_micros(col)
 
 
-def contribution_deltas(stream: DataFrame, contribution: F.Column) -> DataFrame:
-    """Per-incident deltas of a stream: ``contribution`` is the JSON group a version counts in, or null.
+def latest_contributions(stream: DataFrame, contribution: F.Column) -> DataFrame:
+    """Per incident, the group its latest version counts in (``contribution``, null when it does not count).
 
-    The state function is defined here, as a closure, so it is shipped to the
-    Python workers by value and needs nothing from this package installed there.
+    A streaming aggregation keyed by ``incident_id``: the state store keeps
+    one ``max_by`` buffer per incident, so an older version arriving late
+    never wins, copies change nothing, and the partial aggregation step
+    collapses bursts of one incident before the shuffle.
     """
-    def latest_contribution(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Keep the newest version of one incident; emit -1/+1 deltas when its group changes."""
-        best_version, best_contribution = None, None
-        for pdf in batches:  # chunks of this incident's rows in the micro-batch
-            if pdf.empty:
-                continue
-            i = pdf["version"].idxmax()
-            v = int(pdf.at[i, "version"])
-            if best_version is None or v > best_version:
-                best_version, best_contribution = v, pdf.at[i, "contribution"]
-        if best_version is None:
-            return
-        old_version, old_contribution = (state.get if state.exists else (None, None))
-        if old_version is not None and best_version <= old_version:
-            return
-        if isinstance(best_contribution, float):  # pandas NaN for a null string
-            best_contribution = None
-        state.update((best_version, best_contribution))
-        if old_contribution == best_contribution:
-            return
-        rows = []
-        if old_contribution is not None:
-            rows.append((old_contribution, -1))
-        if best_contribution is not None:
-            rows.append((best_contribution, 1))
-        yield pd.DataFrame(rows, columns=["contribution", "sign"])
-
     rows = stream.select("incident_id", version_micros().alias("version"),
                          contribution.alias("contribution"))
-    return rows.groupBy("incident_id").applyInPandasWithState(
-        latest_contribution, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return rows.groupBy("incident_id").agg(F.max_by("contribution", "version").alias("contribution"))
 
 
 class SnapshotTable:
@@ -67,56 +36,37 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _read(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={batch_id}")
-
-    def _latest_before(self, batch_id: int | None) -> int | None:
-        try:
-            ids = self.spark.read.parquet(self.root).select("batch").distinct()
-        except Exception:  # nothing written yet
-            return None
-        if batch_id is not None:
-            ids = ids.filter(F.col("batch") < batch_id)
-        row = ids.agg(F.max("batch").alias("b")).first()
-        return None if row is None or row["b"] is None else int(row["b"])
-
-    def previous(self, batch_id: int) -> DataFrame | None:
-        prev = self._latest_before(batch_id)
-        return None if prev is None else self._read(prev)
-
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write the snapshot of one batch; a replayed batch overwrites it with the same rows."""
         df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
     def latest(self) -> DataFrame:
-        last = self._latest_before(None)
-        if last is None:
+        try:
+            ids = self.spark.read.parquet(self.root).select("batch").distinct()
+        except Exception:  # nothing written yet
             return self.spark.createDataFrame([], self.schema)
-        return self._read(last)
+        last = ids.agg(F.max("batch").alias("b")).first()["b"]
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={last}")
 
 
-def fold_deltas(snapshots: SnapshotTable, keys: list[str], measures: dict[str, F.Column],
-                parse: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function adding a batch's deltas to the previous snapshot.
+def count_snapshot(snapshots: SnapshotTable, keys: list[str], measures: dict[str, F.Column],
+                   parse: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: aggregate the full per-incident state into a snapshot.
 
-    ``parse`` turns (contribution, sign) rows into key columns plus whatever
-    ``measures`` need; ``measures`` are summed per key.
+    ``parse`` turns the ``contribution`` JSON into key columns; ``measures``
+    are summed per key over the incidents that count.
     """
-    def process(deltas: DataFrame, batch_id: int) -> None:
-        parsed = parse(deltas)
-        change = parsed.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(n) for n, m in measures.items()])
-        prev = snapshots.previous(batch_id)
-        merged = change if prev is None else prev.select(*keys, *measures).unionByName(change)
-        first = list(measures)[0]
-        out = (merged.groupBy(*keys).agg(*[F.sum(n).cast("bigint").alias(n) for n in measures])
-               .filter(F.col(first) != 0))
+    def process(state: DataFrame, batch_id: int) -> None:
+        counted = parse(state.filter(F.col("contribution").isNotNull()))
+        out = counted.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(n) for n, m in measures.items()])
         snapshots.write(out, batch_id)
     return process
 
 
-def run_available(stream_writer_df: DataFrame, process: Callable[[DataFrame, int], None],
-                  checkpoint: str) -> None:
+def run_available(stream_df: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                  output_mode: str = "append") -> None:
     """Run a stream over everything available now, then stop (restartable from ``checkpoint``)."""
-    query = (stream_writer_df.writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint).outputMode("append")
+    query = (stream_df.writeStream.foreachBatch(process)
+             .option("checkpointLocation", checkpoint).outputMode(output_mode)
              .trigger(availableNow=True).start())
     query.awaitTermination()

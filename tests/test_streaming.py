@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.plans import curation, distributions, rates
 from blotter.streaming import jobs
-from blotter.streaming.state import SnapshotTable, fold_deltas
+from blotter.streaming.state import SnapshotTable, count_snapshot
 
 CHUNKS = 4
 
@@ -82,12 +82,11 @@ def test_area_daily_counts(spark, small, feed_dir, tmp_path):
 
 def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     snapshots = SnapshotTable(spark, str(tmp_path / "snap"), "year int, incidents bigint")
-    fold = fold_deltas(snapshots, ["year"], {"incidents": F.col("sign")},
-                       lambda d: d.withColumn("year", F.col("contribution").cast("int")))
-    batch0 = spark.createDataFrame([("2001", 1), ("2002", 1), ("2002", 1)], "contribution string, sign int")
-    batch1 = spark.createDataFrame([("2002", -1), ("2003", 1)], "contribution string, sign int")
-    fold(batch0, 0)
-    fold(batch1, 1)
-    fold(batch1, 1)  # the same micro-batch replayed after a failure
-    got = sorted(rows(snapshots.latest()))
-    assert got == [(2001, 1), (2002, 1), (2003, 1)]
+    fold = count_snapshot(snapshots, ["year"], {"incidents": F.lit(1)},
+                          lambda d: d.withColumn("year", F.col("contribution").cast("int")))
+    state0 = spark.createDataFrame([(1, "2001"), (2, "2002"), (3, None)], "incident_id long, contribution string")
+    state1 = spark.createDataFrame([(1, "2001"), (2, "2003"), (3, "2003")], "incident_id long, contribution string")
+    fold(state0, 0)
+    fold(state1, 1)
+    fold(state1, 1)  # the same micro-batch replayed after a failure
+    assert sorted(rows(snapshots.latest())) == [(2001, 1), (2003, 2)]
