@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import map_cell
+from blotter.functions.labels import binary_label, prediction_status
 from blotter.functions.split import DEFAULT_SEED, is_train
 from blotter.operators.lookups import bounded_broadcast, with_offence_categories
+from blotter.operators.frames import cap_rows, require_present
 from blotter.operators.metrics import confusion_counts, roc_auc
 from blotter.operators.populations import model_rows
 from blotter.plans.sql import with_populations
@@ -45,7 +47,7 @@ def feature_rows(t: Tables, seed: int = DEFAULT_SEED) -> DataFrame:
     rows = with_offence_categories(rows, t.offence_categories(), short=None, long="category")
     return rows.select(
         "incident_id", "area", "month", "category", "arrest",
-        F.when(F.col("arrest"), 1.0).otherwise(0.0).alias("label"),
+        binary_label("arrest").alias("label"),
         is_train("incident_id", seed).alias("is_train"), "latitude", "longitude")
 
 
@@ -96,7 +98,7 @@ def forest_test_scores(t: Tables) -> tuple[DataFrame, PipelineModel]:
 
 
 def with_status(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("status", (F.col("prediction") == F.col("label")).cast("int"))
+    return scored.withColumn("status", prediction_status("label", "prediction"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -210,8 +212,8 @@ def train_arrest_forest_model(spark: SparkSession, tables_dir: str, output: str
 def arrest_forest_sample(spark: SparkSession, tables_dir: str, rows: int = SAMPLE_ROWS) -> DataFrame:
     """The located test predictions with the lowest incident ids (a top-k report)."""
     scored = arrest_forest_predictions(spark, tables_dir)
-    located = scored.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    return located.orderBy("incident_id").limit(rows).select(
+    located = require_present(scored, ["latitude", "longitude"])
+    return cap_rows(located, rows, "incident_id").select(
         "incident_id", "category", "arrest", "label", "prediction", "longitude", "latitude")
 
 

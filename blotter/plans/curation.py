@@ -14,6 +14,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.labels import domestic_label
 from blotter.functions.time import month_name
 from blotter.operators.lookups import (
     with_area_name,
@@ -31,6 +32,7 @@ from blotter.plans.profiles import typed_profile
 from blotter.plans.sql import with_populations
 from blotter.session import scratch_path
 from blotter.sources.curated import IncidentStore
+from blotter.sources.sinks import write_json_lines
 from blotter.sources.tables import INCIDENT_COLUMNS, Tables
 
 # Checks of a current row that keep it out of the dated rows, in reporting order:
@@ -92,7 +94,7 @@ def enriched_rows(current: DataFrame, categories: DataFrame, tiers: DataFrame,
     return rows.select(
         "incident_id", "event_time", "year", "month", month_name("month").alias("month_name"), "hour",
         "short_category", "long_category", "tier", "location_category",
-        F.when(F.col("domestic"), "Domestic").otherwise("Non-domestic").alias("domestic_label"),
+        domestic_label("domestic").alias("domestic_label"),
         "area_name",
         is_dated().alias("is_dated"), is_model_row().alias("is_model_row"))
 
@@ -135,16 +137,10 @@ def quarantine_incident_reports(spark: SparkSession, tables_dir: str, output: st
     return quarantine.select("incident_id", "updated_on", "date_text", "reason")
 
 
-def json_records(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One JSON object per row over ``columns``; null fields are left out."""
-    return df.select(F.to_json(F.struct(*columns)).alias("value"))
-
-
 def export_incidents_json(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write current rows as a JSON-lines folder; returns (incident_id, json) read back from it."""
     path = _output(spark, output, "incidents-json")
-    json_records(current_rows(Tables(spark, tables_dir).incidents()), INCIDENT_COLUMNS) \
-        .write.mode("overwrite").text(path)
+    write_json_lines(current_rows(Tables(spark, tables_dir).incidents()), path, INCIDENT_COLUMNS)
     lines = spark.read.text(path)
     return lines.select(F.get_json_object("value", "$.incident_id").cast("bigint").alias("incident_id"),
                         F.col("value").alias("json"))

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.labels import domestic_label
 from blotter.functions.time import month_name
+from blotter.operators.frames import slice_by
 from blotter.operators.lookups import (
     with_area_name,
     with_location_category,
@@ -69,7 +71,7 @@ def incidents_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_mix_by_month(spark: SparkSession, tables_dir: str, month: int = 7) -> DataFrame:
     """Dated incidents of one calendar month (all years) per short offence category."""
     t = Tables(spark, tables_dir)
-    rows = dated_rows(t.incidents(), []).filter(F.col("month") == F.lit(int(month)))
+    rows = slice_by(dated_rows(t.incidents(), []), month=int(month))
     rows = with_offence_categories(rows, t.offence_categories(), short="category", long=None)
     return count_with_share(rows, ["category"])
 
@@ -77,7 +79,7 @@ def category_mix_by_month(spark: SparkSession, tables_dir: str, month: int = 7)
 def domestic_split_by_area(spark: SparkSession, tables_dir: str, area: int = 25) -> DataFrame:
     """Current incidents of one area by domestic flag; a null flag is its own group."""
     t = Tables(spark, tables_dir)
-    rows = current_rows(t.incidents(), ["area", "domestic"]).filter(F.col("area") == F.lit(int(area)))
+    rows = slice_by(current_rows(t.incidents(), ["area", "domestic"]), area=int(area))
     return count_with_share(rows, ["domestic"])
 
 
@@ -87,8 +89,8 @@ def theft_mix_by_area(spark: SparkSession, tables_dir: str, area: int = 25) -> D
     ``NON THEFT CRIME`` here means a theft whose description is unlisted or null.
     """
     t = Tables(spark, tables_dir)
-    rows = (current_rows(t.incidents(), ["area", "primary_type", "description"])
-            .filter((F.col("area") == F.lit(int(area))) & (F.col("primary_type") == "THEFT")))
+    rows = slice_by(current_rows(t.incidents(), ["area", "primary_type", "description"]),
+                    area=int(area), primary_type="THEFT")
     return count_with_share(with_theft_tier(rows, t.theft_tiers()), ["tier"])
 
 
@@ -96,17 +98,16 @@ def location_trend_by_area(spark: SparkSession, tables_dir: str, area: int = 25,
                            category: str = "Street") -> DataFrame:
     """Yearly dated incidents of one area at one kind of place, ascending by year."""
     t = Tables(spark, tables_dir)
-    rows = dated_rows(t.incidents(), ["location_description"]).filter(F.col("area") == F.lit(int(area)))
-    rows = with_location_category(rows, t.location_categories()).filter(
-        F.col("location_category") == F.lit(category))
+    rows = slice_by(dated_rows(t.incidents(), ["location_description"]), area=int(area))
+    rows = slice_by(with_location_category(rows, t.location_categories()), location_category=category)
     return count_with_share(rows, ["year"]).orderBy("year")
 
 
 def domestic_split_labelled(spark: SparkSession, tables_dir: str, area: int = 25) -> DataFrame:
     """Domestic split of one area with display labels and the area's name."""
     t = Tables(spark, tables_dir)
-    rows = current_rows(t.incidents(), ["area", "domestic"]).filter(F.col("area") == F.lit(int(area)))
-    rows = rows.withColumn("label", F.when(F.col("domestic"), "Domestic").otherwise("Non-domestic"))
+    rows = slice_by(current_rows(t.incidents(), ["area", "domestic"]), area=int(area))
+    rows = rows.withColumn("label", domestic_label("domestic"))
     counts = count_with_share(rows, ["label", "area"])
     named = with_area_name(counts, typed_profile(t.area_profiles()))
     return named.select("label", "area", "area_name", "incidents", "share")
@@ -223,21 +224,23 @@ def district_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incident_count_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated counts for all 16 groupings of (year, area, short category, location category).
 
-    ``cube`` plans one Expand and one aggregation with partial aggregation, so
-    all subtotals come from a single shuffle of pre-aggregated rows.
+    Rows are first counted at the finest grain (one aggregation with partial
+    combining), and only those counts -- at most years x areas x categories x
+    places rows, independent of the feed's size -- go through ``cube``'s
+    16-fold expansion, so no raw row is ever copied 16 times.
     """
     t = Tables(spark, tables_dir)
+    dims = ["year", "area", "category", "location_category"]
     rows = with_offence_categories(dated_rows(t.incidents(), ["location_description"]),
                                    t.offence_categories(), short="category", long=None)
     rows = with_location_category(rows, t.location_categories())
-    cube = rows.cube("year", "area", "category", "location_category").agg(
-        F.count(F.lit(1)).alias("incidents"),
-        F.grouping_id("year", "area", "category", "location_category").alias("_gid"))
-    # grouping_id puts the first column in the highest bit; the level puts it in the lowest.
+    finest = rows.groupBy(*dims).agg(F.count(F.lit(1)).alias("n"))
+    cube = finest.cube(*dims).agg(F.sum("n").cast("bigint").alias("incidents"),
+                                  F.grouping_id(*dims).alias("_gid"))
+    # grouping_id puts the first dimension in the highest bit; the level puts it in the lowest.
     gid = F.col("_gid")
-    level = (F.shiftright(gid, 3) % 2) + (F.shiftright(gid, 2) % 2) * 2 + (F.shiftright(gid, 1) % 2) * 4 + (gid % 2) * 8
-    return cube.select("year", "area", "category", "location_category",
-                       level.cast("int").alias("level"), "incidents")
+    level = sum((F.shiftright(gid, 3 - i) % 2) * (1 << i) for i in range(4))
+    return cube.select(*dims, level.cast("int").alias("level"), "incidents")
 
 
 def top_location_descriptions(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
