@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.time import parse_event_time
+from blotter.functions.time import with_time_fields
 from blotter.operators.versions import latest_versions
 
 KEY = "incident_id"
@@ -32,19 +32,19 @@ def current_rows(feed: DataFrame, columns: list[str] | None = None) -> DataFrame
 
 
 def with_event_fields(df: DataFrame, text: str = "date_text") -> DataFrame:
-    """Add ``event_time`` (parsed, ``timestamp_ntz``) and its ``year``, ``month`` and ``hour``."""
-    ts = parse_event_time(text)
-    return (df.withColumn("event_time", ts)
-              .withColumn("year", F.year("event_time"))
-              .withColumn("month", F.month("event_time"))
-              .withColumn("hour", F.hour("event_time")))
+    """Add ``event_time`` (parsed, ``timestamp_ntz``) and its ``year``, ``month`` and ``hour``.
+
+    The calendar fields come straight from the validated text, so a plan that
+    uses only them never constructs the timestamp (Catalyst prunes it).
+    """
+    return with_time_fields(df, text)
 
 
 def is_dated() -> Column:
     """Predicate of a dated row (needs ``event_time`` from :func:`with_event_fields`)."""
     return (F.col("date_text").isNotNull() & F.col("area").isNotNull()
             & F.col("primary_type").isNotNull() & F.col("arrest").isNotNull()
-            & F.col("event_time").isNotNull())
+            & F.col("year").isNotNull())
 
 
 def is_model_row() -> Column:
