@@ -173,11 +173,10 @@ def baseline_scores(features: DataFrame) -> DataFrame:
     """Score test rows by their category's training arrest rate (overall rate for unseen categories)."""
     train = features.filter(F.col("is_train"))
     rates = train.groupBy("category").agg(F.avg("label").alias("_rate"))
-    overall = train.agg(F.avg("label").alias("_overall"))
+    overall = train.agg(F.avg("label").alias("r")).first()["r"]  # one number
     test = features.filter(~F.col("is_train"))
     test = test.join(bounded_broadcast(rates), "category", "left")
-    test = test.join(bounded_broadcast(overall, 1), how="left")
-    s = F.coalesce(F.col("_rate"), F.col("_overall"))
+    s = F.coalesce(F.col("_rate"), F.lit(overall).cast("double"))
     return test.withColumn("probability", s).withColumn("prediction", F.when(s > 0.5, 1.0).otherwise(0.0))
 
 

@@ -183,6 +183,13 @@ def arrest_rate_by_area_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _arrest_counts(dated_rows(t.incidents(), []), ["area", "year"])
 
 
+def arrest_rate_by_location_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrest rate of dated incidents per kind of place (``Other`` for unlisted or missing places)."""
+    t = Tables(spark, tables_dir)
+    rows = with_location_category(dated_rows(t.incidents(), ["location_description"]), t.location_categories())
+    return _arrest_counts(rows, ["location_category"])
+
+
 def domestic_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parsed year: domestic, not domestic and unknown counts, and the domestic share of known flags."""
     t = Tables(spark, tables_dir)
@@ -359,6 +366,14 @@ SELECT area, year, count(*) AS incidents, count(*) FILTER (WHERE arrest) AS arre
 FROM dated GROUP BY area, year
 """)
 
+ARREST_RATE_BY_LOCATION_CATEGORY_SQL = with_populations("""
+SELECT coalesce(p.category, 'Other') AS location_category, count(*) AS incidents,
+       count(*) FILTER (WHERE d.arrest) AS arrests,
+       count(*) FILTER (WHERE d.arrest) / count(*) AS arrest_rate
+FROM dated d LEFT JOIN places p ON p.location_description = d.location_description
+GROUP BY 1
+""")
+
 DOMESTIC_SHARE_BY_YEAR_SQL = with_populations("""
 SELECT year, count(*) AS incidents,
        count(*) FILTER (WHERE domestic) AS domestic,

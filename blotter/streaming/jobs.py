@@ -23,7 +23,11 @@ from blotter.plans.curation import (
     QUARANTINE_INCIDENT_REPORTS_SQL,
     classify_rows,
 )
-from blotter.plans.distributions import CATEGORY_MIX_ALL_MONTHS_SQL, INCIDENTS_PER_YEAR_SQL
+from blotter.plans.distributions import (
+    CATEGORY_MIX_ALL_MONTHS_SQL,
+    DOMESTIC_SPLIT_ALL_AREAS_SQL,
+    INCIDENTS_PER_YEAR_SQL,
+)
 from blotter.plans.profiles import profile_periods, typed_profile
 from blotter.plans.rates import THEFT_RATE_PANEL_SQL, rate_panel, roll_up_periods
 from blotter.plans.sql import with_populations
@@ -103,6 +107,21 @@ def stream_area_daily_counts(spark: SparkSession, tables_dir: str, workdir: str
                             measures, root).select("area", "day", "incidents", "arrests")
 
 
+def stream_domestic_split_all_areas(spark: SparkSession, tables_dir: str, workdir: str | None = None,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Domestic flag counts for every area, maintained from the streamed feed.
+
+    Every current row counts (a null area and a null flag are groups of their
+    own), once, at its latest version.
+    """
+    root = _workdir(spark, workdir, "stream-domestic")
+    stream = incident_table_stream(spark, tables_dir, max_files_per_trigger)
+    contribution = F.to_json(F.struct("area", "domestic"))
+    counts = _counting_stream(stream, contribution, "area int, domestic boolean", ["area", "domestic"],
+                              {"incidents": F.lit(1)}, root)
+    return with_share(counts, within=["area"])
+
+
 def stream_theft_rate_panel(spark: SparkSession, tables_dir: str, workdir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """The high-value theft rate panel, maintained from the streamed feed against the fixed profile."""
@@ -149,6 +168,7 @@ STREAM_INCIDENTS_PER_YEAR_SQL = INCIDENTS_PER_YEAR_SQL
 STREAM_CATEGORY_MIX_BY_MONTH_SQL = CATEGORY_MIX_ALL_MONTHS_SQL
 STREAM_QUARANTINE_REPORTS_SQL = QUARANTINE_INCIDENT_REPORTS_SQL
 STREAM_THEFT_RATE_PANEL_SQL = THEFT_RATE_PANEL_SQL
+STREAM_DOMESTIC_SPLIT_ALL_AREAS_SQL = DOMESTIC_SPLIT_ALL_AREAS_SQL
 STREAM_AREA_DAILY_COUNTS_SQL = with_populations("""
 SELECT area, CAST(event_time AS DATE) AS day, count(*) AS incidents, count(*) FILTER (WHERE arrest) AS arrests
 FROM dated GROUP BY 1, 2

@@ -24,10 +24,10 @@ def hot_tables(spark, small, tmp_path_factory):
     first = feed.orderBy("incident_id", "updated_on").limit(1)
     # Re-deliveries of one row: with the older area-25 versions below doubling the feed, n + 200
     # copies make this one incident more than a third of all rows.
-    copies = first.crossJoin(spark.range(n + 200).select()).select(*INCIDENT_COLUMNS)
+    copies = first.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(n + 200)))).select(*INCIDENT_COLUMNS)
     # Hundreds of later revisions of one incident, moving it between areas and arrest states.
     base = dt.datetime(2024, 6, 1)
-    revisions = (first.crossJoin(spark.range(1, 301).withColumnRenamed("id", "k"))
+    revisions = (first.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(300))))
                  .withColumn("updated_on", (F.lit(base) + F.make_dt_interval(F.lit(0), F.col("k").cast("int")))
                              .cast("timestamp_ntz"))
                  .withColumn("area", F.when(F.col("k") % 2 == 0, 25).otherwise(3))

@@ -47,6 +47,7 @@ CASES = [
     ("stream_theft_rate_panel", rates.theft_rate_panel),
     ("stream_quarantine_reports", curation.quarantine_incident_reports),
     ("stream_current_versions", curation.current_incident_versions),
+    ("stream_domestic_split_all_areas", distributions.domestic_split_all_areas),
 ]
 
 
