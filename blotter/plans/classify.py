@@ -228,7 +228,7 @@ def classification_map_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.avg("longitude").alias("mean_longitude")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
 
 _FEATURES_CTE = """
 , features AS (

@@ -265,7 +265,7 @@ def top_location_descriptions(spark: SparkSession, tables_dir: str, top: int = 5
     return ranked.select("area", F.col("rank").cast("int"), "location_description", "incidents")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
 
 INCIDENTS_PER_YEAR_SQL = with_populations("""
 SELECT year, count(*) AS incidents, count(*) / sum(count(*)) OVER () AS share

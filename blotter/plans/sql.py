@@ -1,7 +1,7 @@
 """Shared DuckDB SQL fragments that restate the populations declaratively.
 
-The analyses' reference SQL (the ``*_SQL`` constants beside each job) is
-written for DuckDB over views named after the input tables.  Tests run it on
+The analyses' SQL statements (the ``*_SQL`` constants beside each job) are
+written for DuckDB over views named after the input tables.  Tests run them on
 small tables and compare with the Spark jobs; it is never executed by the
 library itself.
 """

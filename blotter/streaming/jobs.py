@@ -160,7 +160,7 @@ def stream_quarantine_reports(spark: SparkSession, tables_dir: str, workdir: str
     return current.filter(F.col("reason").isNotNull())
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
 # A stream's final result equals the batch job over the whole table.
 
 STREAM_CURRENT_VERSIONS_SQL = CURRENT_INCIDENT_VERSIONS_SQL

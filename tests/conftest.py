@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.checkpoint.dir", str(checkpoint))
                # A zone with daylight saving: parsed times must not depend on it.
-               .config("spark.sql.session.timeZone", "America/Chicago")
+               .config("spark.sql.session.timeZone", "America/New_York")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -1,4 +1,4 @@
-"""Pairs of (job, reference SQL) gathered from the library's plan modules."""
+"""Pairs of (job, SQL stating its result) gathered from the library's plan modules."""
 
 from __future__ import annotations
 

@@ -91,7 +91,7 @@ def test_map_cells_match_python(spark):
         assert (r.x, r.y) == (math.floor(x / 45), math.floor(y / 45))
 
 
-@pytest.mark.parametrize("zone", ["UTC", "America/Chicago", "Asia/Kolkata"])
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
 def test_epoch_micros_ignores_session_zone(spark, zone):
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)

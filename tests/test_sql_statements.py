@@ -1,10 +1,10 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running it."""
+"""Every job whose result is also stated in SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
 import pytest
 from conftest import assert_same_rows, dataset, duck
-from oracles import job_sql_pairs
+from sql_statements import job_sql_pairs
 
 PAIRS = job_sql_pairs()
 STREAMING = {name for name, _, _ in PAIRS if name.startswith("stream_")}
@@ -12,7 +12,7 @@ STREAMING = {name for name, _, _ in PAIRS if name.startswith("stream_")}
 
 @pytest.mark.parametrize("name,job,sql", PAIRS, ids=[p[0] for p in PAIRS])
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, name, job, sql, data):
+def test_matches_sql_statement(spark, name, job, sql, data):
     if data == "odd" and name in STREAMING:
         pytest.skip("streams are compared on the clean dataset; their batch twins cover odd rows")
     tables = dataset(data)
