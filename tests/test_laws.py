@@ -297,3 +297,20 @@ def test_map_cells_cover_located_rows(spark, small):
     cells = spatial.map_cell_counts(spark, small)
     total = cells.agg(F.sum("points")).first()[0]
     assert total == spatial.located_points(Tables(spark, small)).count()
+
+
+def test_compaction_keeps_the_table(spark, small, tmp_path):
+    feed = Tables(spark, small).incidents()
+    cut1 = F.lit("2010-01-01 00:00:00").cast("timestamp_ntz")
+    cut2 = F.lit("2018-01-01 00:00:00").cast("timestamp_ntz")
+    store = IncidentStore(spark, str(tmp_path / "store"))
+    store.apply(feed.filter(F.col("updated_on") < cut1), "a")
+    store.apply(feed.filter((F.col("updated_on") >= cut1) & (F.col("updated_on") < cut2)), "b")
+    assert store.generation() == 1
+    assert store.compact() == 2
+    assert sorted(r.delivery for r in store.deliveries().collect()) == ["base-000001"]
+    store.apply(feed.filter(F.col("updated_on") >= cut2), "c")
+    store.apply(feed.filter(F.col("updated_on") < cut1), "a-again")  # an old delivery arriving late
+    assert sorted(rows(store.current())) == sorted(rows(current_rows(feed)))
+    assert store.compact() == 3
+    assert sorted(rows(store.current())) == sorted(rows(current_rows(feed)))
