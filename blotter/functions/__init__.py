@@ -1,13 +1,17 @@
 """Column expressions shared by the analyses (all built-in, JVM-side)."""
 
 from blotter.functions.geo import map_cell
+from blotter.functions.labels import binary_label, domestic_label, prediction_status
 from blotter.functions.periods import CENSUS_PERIODS, Period, period_of, period_years
-from blotter.functions.split import split_bucket, is_train
+from blotter.functions.split import is_train, split_bucket
 from blotter.functions.time import (
     DATE_TEXT_PATTERN,
     MONTH_NAMES,
+    epoch_micros,
     month_name,
     parse_event_time,
+    parse_time_fields,
+    with_time_fields,
 )
 
 __all__ = [
@@ -15,11 +19,17 @@ __all__ = [
     "DATE_TEXT_PATTERN",
     "MONTH_NAMES",
     "Period",
+    "binary_label",
+    "domestic_label",
+    "epoch_micros",
     "is_train",
     "map_cell",
     "month_name",
     "parse_event_time",
+    "parse_time_fields",
     "period_of",
     "period_years",
+    "prediction_status",
     "split_bucket",
+    "with_time_fields",
 ]

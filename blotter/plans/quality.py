@@ -18,7 +18,6 @@ from blotter.functions.time import epoch_micros
 from blotter.operators.lookups import (
     HIGH_TIER,
     bounded_broadcast,
-    first_per_key,
     with_theft_tier,
 )
 from blotter.operators.populations import (

@@ -10,7 +10,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.plans import distributions, rates, regression
 from blotter.plans.curation import quarantine_incident_reports
