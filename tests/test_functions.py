@@ -31,6 +31,7 @@ STRICT = re.compile(r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)")
 
 
 def python_parse(text):
+    """Strict layout check, then the standard library parser (year 0 is not a real year)."""
     if text is None or not STRICT.fullmatch(text):
         return None
     try:
