@@ -11,7 +11,7 @@ area test always runs on current rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.labels import domestic_label
@@ -24,6 +24,7 @@ from blotter.operators.lookups import (
     with_theft_tier,
 )
 from blotter.operators.populations import current_rows, dated_rows, model_rows
+from blotter.operators.ranking import top_k_per_group
 from blotter.operators.shares import count_with_share, with_share
 from blotter.plans.profiles import typed_profile
 from blotter.plans.sql import with_populations
@@ -253,15 +254,16 @@ def incident_count_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_location_descriptions(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
     """The ``top`` most frequent exact place descriptions per area.
 
-    Counts are aggregated first (partial aggregation absorbs hot areas); the
-    ranking window then runs over one row per (area, description).
+    Counts are aggregated first (partial aggregation absorbs hot areas), then
+    ranked with an exact two-stage top-k, so an area with very many distinct
+    descriptions is never sorted in a single task.
     """
     t = Tables(spark, tables_dir)
     rows = current_rows(t.incidents(), ["area", "location_description"]).filter(
         F.col("area").isNotNull() & F.col("location_description").isNotNull())
     counts = rows.groupBy("area", "location_description").agg(F.count(F.lit(1)).alias("incidents"))
-    order = Window.partitionBy("area").orderBy(F.desc("incidents"), F.asc("location_description"))
-    ranked = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    ranked = top_k_per_group(counts, ["area"], [F.desc("incidents"), F.asc("location_description")], top,
+                             bucket_on=["location_description"])
     return ranked.select("area", F.col("rank").cast("int"), "location_description", "incidents")
 
 

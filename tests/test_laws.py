@@ -314,3 +314,20 @@ def test_compaction_keeps_the_table(spark, small, tmp_path):
     assert sorted(rows(store.current())) == sorted(rows(current_rows(feed)))
     assert store.compact() == 3
     assert sorted(rows(store.current())) == sorted(rows(current_rows(feed)))
+
+
+def test_two_stage_top_k_matches_a_single_ranking(spark):
+    from pyspark.sql import Window
+
+    from blotter.operators.ranking import top_k_per_group
+    # Made-up counts: one group with many distinct values and many ties, one tiny group.
+    rows = [(1, f"v{i:04d}", (i * 7919) % 13) for i in range(3000)] + [(2, "a", 5), (2, "b", 5)]
+    df = spark.createDataFrame(rows, "g int, value string, n long")
+    order = [F.desc("n"), F.asc("value")]
+    got = top_k_per_group(df, ["g"], order, 5, spread=16, bucket_on=["value"])
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).filter("rank <= 5")
+    assert sorted(rows_of(got)) == sorted(rows_of(want))
+
+
+def rows_of(df):
+    return [tuple(r) for r in df.select("g", "value", "n", "rank").collect()]
