@@ -65,6 +65,11 @@ def dated_rows(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return with_event_fields(current_rows(feed, cols)).filter(is_dated())
 
 
+def dated_from_current(current: DataFrame) -> DataFrame:
+    """Dated rows of a table that is already one current row per incident (such as the curated store)."""
+    return with_event_fields(current).filter(is_dated())
+
+
 def model_rows(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Model rows: dated rows with a non-null district."""
     cols = None if columns is None else list(dict.fromkeys(columns + ["district"]))

@@ -331,3 +331,11 @@ def test_two_stage_top_k_matches_a_single_ranking(spark):
 
 def rows_of(df):
     return [tuple(r) for r in df.select("g", "value", "n", "rank").collect()]
+
+
+def test_building_blocks_on_curated_rows(spark, small, tmp_path):
+    from blotter.operators.populations import dated_from_current
+    store = IncidentStore(spark, str(tmp_path / "curated"))
+    store.apply(Tables(spark, small).incidents(), "all")
+    got = distributions.per_year(dated_from_current(store.current()))
+    assert rows(got) == rows(distributions.incidents_per_year(spark, small))
