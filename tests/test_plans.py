@@ -58,3 +58,11 @@ def test_delivery_split_is_pushed_to_scan(spark, small):
     feed = Tables(spark, small).incidents()
     text = plan(feed.filter(F.col("updated_on") < F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")))
     assert "PushedFilters: [IsNotNull(updated_on), LessThan(updated_on" in text
+
+
+def test_profile_join_is_broadcast_after_aggregation(spark, small):
+    text = plan(rates.theft_rate_panel(spark, small))
+    join = text.index("BroadcastHashJoin")
+    assert "SortMergeJoin" not in text
+    # The counts below the join are already aggregated per (area, period).
+    assert "HashAggregate(keys=[area" in text[join:]
