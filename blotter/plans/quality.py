@@ -32,6 +32,8 @@ from blotter.plans.sql import with_populations
 from blotter.sources.tables import Tables
 
 HLL_LG_K = 14  # 2^14 buckets: about 0.8% relative standard error
+# Community areas are numbered 1 to 77; any other number names no area.
+FIRST_AREA, LAST_AREA = 1, 77
 QUANTILE_ACCURACY = 10_000
 
 
@@ -57,7 +59,7 @@ def incident_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "date_missing": F.col("date_text").isNull(),
         "date_unparseable": F.col("date_text").isNotNull() & F.col("event_time").isNull(),
         "area_missing": F.col("area").isNull(),
-        "area_unknown": F.col("area").isNotNull() & ~F.col("area").between(1, 77),
+        "area_unknown": F.col("area").isNotNull() & ~F.col("area").between(FIRST_AREA, LAST_AREA),
         "type_unlisted": F.col("primary_type").isNotNull() & F.col("_known").isNull(),
         "coordinates_missing": ~is_located(),
         "year_mismatch": F.col("year").isNotNull() & F.col("source_year").isNotNull()

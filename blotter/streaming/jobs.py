@@ -42,16 +42,21 @@ def _workdir(spark: SparkSession, workdir: str | None, purpose: str) -> str:
     return workdir.rstrip("/") if workdir else scratch_path(spark, purpose)
 
 
-def _counting_stream(stream: DataFrame, contribution: F.Column, keys_schema: str, keys: list[str],
+def _counting_stream(stream: DataFrame, contribution: F.Column, contribution_schema: str, keys: list[str],
                      measures: dict[str, F.Column], workdir: str) -> DataFrame:
-    """Maintain per-incident latest contributions and return the final count snapshot."""
+    """Maintain per-incident latest contributions and return the final count snapshot.
+
+    ``contribution`` is a JSON object (DDL ``contribution_schema``) holding the
+    group keys and any measure inputs of an incident's version, or null when
+    the version does not count; ``measures`` are summed per key.
+    """
     state = latest_contributions(stream, contribution)
-    snapshot_schema = ", ".join([f"{k} {t}" for k, t in (kt.strip().split(" ") for kt in keys_schema.split(","))
-                                 if k in keys] + [f"{m} bigint" for m in measures])
+    types = dict(field.strip().split(" ", 1) for field in contribution_schema.split(","))
+    snapshot_schema = ", ".join([f"{k} {types[k]}" for k in keys] + [f"{m} bigint" for m in measures])
     snapshots = SnapshotTable(stream.sparkSession, f"{workdir}/snapshots", snapshot_schema)
 
     def parse(d: DataFrame) -> DataFrame:
-        return d.withColumn("_k", F.from_json("contribution", keys_schema)).select("_k.*")
+        return d.withColumn("_k", F.from_json("contribution", contribution_schema)).select("_k.*")
 
     run_available(state, count_snapshot(snapshots, keys, measures, parse), f"{workdir}/checkpoint",
                   output_mode="complete")
