@@ -1,12 +1,12 @@
 """Counting analyses for the dashboard: distributions by year, month, area,
 offence category, theft tier and kind of place, with shares.
 
-Every job is one scan of the feed, one version merge (partial aggregation on
-``incident_id``), broadcast lookups of checked size, and one small
-aggregation.  Parameter filters on typed columns (area) are applied before
-the merge aggregation only where that cannot change which version is
-current -- i.e. never: a revision may move an incident between areas, so the
-area test always runs on current rows.
+Every job is one scan of the feed (only the columns it needs), one version
+merge (partial aggregation on ``incident_id``), broadcast lookups of checked
+size, and one small aggregation; shares and ranks are computed over the
+aggregated rows.  Parameter filters (area, month, place) run on current rows,
+after the merge: a revision may move an incident between areas or change its
+date, so filtering versions before the merge would count stale versions.
 """
 
 from __future__ import annotations
