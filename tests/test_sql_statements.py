@@ -7,14 +7,11 @@ from conftest import assert_same_rows, dataset, duck
 from sql_statements import job_sql_pairs
 
 PAIRS = job_sql_pairs()
-STREAMING = {name for name, _, _ in PAIRS if name.startswith("stream_")}
 
 
 @pytest.mark.parametrize("name,job,sql", PAIRS, ids=[p[0] for p in PAIRS])
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 def test_matches_sql_statement(spark, name, job, sql, data):
-    if data == "odd" and name in STREAMING:
-        pytest.skip("streams are compared on the clean dataset; their batch twins cover odd rows")
     tables = dataset(data)
     actual = [tuple(r) for r in job(spark, tables).collect()]
     expected = [tuple(r) for r in duck(tables).execute(sql).fetchall()]
