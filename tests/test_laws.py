@@ -339,3 +339,18 @@ def test_building_blocks_on_curated_rows(spark, small, tmp_path):
     store.apply(Tables(spark, small).incidents(), "all")
     got = distributions.per_year(dated_from_current(store.current()))
     assert rows(got) == rows(distributions.incidents_per_year(spark, small))
+
+
+def test_saved_forest_scores_like_the_fitted_one(spark, small, tmp_path):
+    from pyspark.ml import PipelineModel
+    features = classify.staged_feature_rows(Tables(spark, small))
+    model = classify.fit_forest(features)
+    path = str(tmp_path / "forest")
+    model.write().overwrite().save(path)
+    test = features.filter("NOT is_train")
+    direct = classify.score(model, test).select("incident_id", "probability", "prediction")
+    reloaded = classify.score(PipelineModel.load(path), test).select("incident_id", "probability", "prediction")
+    assert sorted(rows(direct)) == sorted(rows(reloaded))
+    saved = classify.train_arrest_forest_model(spark, small, output=str(tmp_path / "job"))
+    assert saved.count() == test.count()
+    assert saved.filter(F.col("probability").isNull()).count() == 0
