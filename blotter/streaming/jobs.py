@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.time import month_name
-from blotter.operators.lookups import HIGH_TIER, with_offence_categories, with_theft_tier
+from blotter.operators.lookups import (
+    HIGH_TIER,
+    with_location_category,
+    with_offence_categories,
+    with_theft_tier,
+)
 from blotter.operators.populations import is_dated, with_event_fields
 from blotter.operators.shares import with_share
 from blotter.operators.versions import latest_versions
@@ -27,6 +32,8 @@ from blotter.plans.distributions import (
     CATEGORY_MIX_ALL_MONTHS_SQL,
     DOMESTIC_SPLIT_ALL_AREAS_SQL,
     INCIDENTS_PER_YEAR_SQL,
+    LOCATION_TREND_ALL_AREAS_SQL,
+    THEFT_MIX_ALL_AREAS_SQL,
 )
 from blotter.plans.profiles import profile_periods, typed_profile
 from blotter.plans.rates import THEFT_RATE_PANEL_SQL, rate_panel, roll_up_periods
@@ -127,6 +134,36 @@ def stream_domestic_split_all_areas(spark: SparkSession, tables_dir: str, workdi
     return with_share(counts, within=["area"])
 
 
+def stream_theft_mix_all_areas(spark: SparkSession, tables_dir: str, workdir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Theft tier counts for every area, maintained from the streamed feed.
+
+    An incident counts while its latest version's offence type is exactly
+    ``THEFT``; a revision to another type removes it.
+    """
+    t = Tables(spark, tables_dir)
+    root = _workdir(spark, workdir, "stream-theft-mix")
+    stream = with_theft_tier(incident_table_stream(spark, tables_dir, max_files_per_trigger), t.theft_tiers())
+    contribution = F.when(F.col("primary_type") == "THEFT", F.to_json(F.struct("area", "tier")))
+    counts = _counting_stream(stream, contribution, "area int, tier string", ["area", "tier"],
+                              {"incidents": F.lit(1)}, root)
+    return with_share(counts, within=["area"])
+
+
+def stream_location_trend_all_areas(spark: SparkSession, tables_dir: str, workdir: str | None = None,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Yearly dated counts for every (area, kind of place), maintained from the streamed feed."""
+    t = Tables(spark, tables_dir)
+    root = _workdir(spark, workdir, "stream-location-trend")
+    stream = with_event_fields(incident_table_stream(spark, tables_dir, max_files_per_trigger))
+    stream = with_location_category(stream, t.location_categories())
+    contribution = F.when(is_dated(), F.to_json(F.struct("area", "location_category", "year")))
+    keys = ["area", "location_category", "year"]
+    counts = _counting_stream(stream, contribution, "area int, location_category string, year int", keys,
+                              {"incidents": F.lit(1)}, root)
+    return with_share(counts, within=["area", "location_category"])
+
+
 def stream_theft_rate_panel(spark: SparkSession, tables_dir: str, workdir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """The high-value theft rate panel, maintained from the streamed feed against the fixed profile."""
@@ -174,6 +211,8 @@ STREAM_CATEGORY_MIX_BY_MONTH_SQL = CATEGORY_MIX_ALL_MONTHS_SQL
 STREAM_QUARANTINE_REPORTS_SQL = QUARANTINE_INCIDENT_REPORTS_SQL
 STREAM_THEFT_RATE_PANEL_SQL = THEFT_RATE_PANEL_SQL
 STREAM_DOMESTIC_SPLIT_ALL_AREAS_SQL = DOMESTIC_SPLIT_ALL_AREAS_SQL
+STREAM_THEFT_MIX_ALL_AREAS_SQL = THEFT_MIX_ALL_AREAS_SQL
+STREAM_LOCATION_TREND_ALL_AREAS_SQL = LOCATION_TREND_ALL_AREAS_SQL
 STREAM_AREA_DAILY_COUNTS_SQL = with_populations("""
 SELECT area, CAST(event_time AS DATE) AS day, count(*) AS incidents, count(*) FILTER (WHERE arrest) AS arrests
 FROM dated GROUP BY 1, 2

@@ -48,6 +48,8 @@ CASES = [
     ("stream_quarantine_reports", curation.quarantine_incident_reports),
     ("stream_current_versions", curation.current_incident_versions),
     ("stream_domestic_split_all_areas", distributions.domestic_split_all_areas),
+    ("stream_theft_mix_all_areas", distributions.theft_mix_all_areas),
+    ("stream_location_trend_all_areas", distributions.location_trend_all_areas),
 ]
 
 
