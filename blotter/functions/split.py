@@ -8,7 +8,7 @@ or rerun, unlike ``randomSplit``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 12345
@@ -26,3 +26,10 @@ def is_train(key: Column | str, seed: int = DEFAULT_SEED,
              train_percent: int = DEFAULT_TRAIN_PERCENT) -> Column:
     """True for training rows, false for test rows."""
     return split_bucket(key, seed) < train_percent
+
+
+def train_test_split(df: DataFrame, key: str = "incident_id", seed: int = DEFAULT_SEED,
+                     train_percent: int = DEFAULT_TRAIN_PERCENT) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (train, test) by the hash of ``key``; both are lazy filters of ``df``."""
+    flag = is_train(key, seed, train_percent)
+    return df.filter(flag), df.filter(~flag)

@@ -104,3 +104,15 @@ def test_epoch_micros_ignores_session_zone(spark, zone):
         assert got == [(s - epoch) // dt.timedelta(microseconds=1) for s in stamps]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_train_test_split_is_disjoint_and_complete(spark, small):
+    from blotter.functions.split import train_test_split
+    ids = Tables(spark, small).incidents().select("incident_id").distinct()
+    train, test = train_test_split(ids.repartition(5))
+    a = {r.incident_id for r in train.collect()}
+    b = {r.incident_id for r in test.collect()}
+    assert not a & b
+    assert a | b == {r.incident_id for r in ids.collect()}
+    again, _ = train_test_split(ids.repartition(2, "incident_id"))
+    assert {r.incident_id for r in again.collect()} == a
