@@ -57,12 +57,34 @@ def is_located() -> Column:
 
 
 DATED_INPUTS = ["date_text", "area", "primary_type", "arrest"]
+TIME_FIELDS = ["event_time", "year", "month", "hour"]
+
+
+def _current_where(feed: DataFrame, columns: list[str], flag_inputs: list[str], flag: Column) -> DataFrame:
+    """Current rows whose latest version satisfies ``flag``, keeping exactly ``columns``.
+
+    Whether a version qualifies and its calendar fields are properties of the
+    version itself, so both are computed on the raw rows, before the merge:
+    the merge shuffle then carries a flag and the requested columns only
+    (small integers instead of the date text), and the test is applied to the
+    version that wins.
+    """
+    raw_columns = [c for c in columns if c not in TIME_FIELDS and c not in (KEY, VERSION)]
+    raw = feed.select(KEY, VERSION, *dict.fromkeys(flag_inputs + raw_columns))
+    staged = with_event_fields(raw).withColumn("_keep", flag)
+    keep = [c for c in dict.fromkeys(columns) if c not in (KEY, VERSION)]
+    merged = latest_versions(staged.select(KEY, *keep, "_keep", VERSION), KEY, VERSION)
+    return merged.filter(F.col("_keep")).drop("_keep")
 
 
 def dated_rows(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Dated rows of a raw feed, with event fields, keeping ``columns`` plus what the test needs."""
-    cols = None if columns is None else list(dict.fromkeys(DATED_INPUTS + columns))
-    return with_event_fields(current_rows(feed, cols)).filter(is_dated())
+    """Dated rows of a raw feed with the ``columns`` a job needs (time fields included).
+
+    ``columns=None`` keeps every column plus ``event_time``, ``year``, ``month`` and ``hour``.
+    """
+    if columns is None:
+        return with_event_fields(current_rows(feed)).filter(is_dated())
+    return _current_where(feed, columns, DATED_INPUTS, is_dated())
 
 
 def dated_from_current(current: DataFrame) -> DataFrame:
@@ -71,9 +93,10 @@ def dated_from_current(current: DataFrame) -> DataFrame:
 
 
 def model_rows(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Model rows: dated rows with a non-null district."""
-    cols = None if columns is None else list(dict.fromkeys(columns + ["district"]))
-    return dated_rows(feed, cols).filter(F.col("district").isNotNull())
+    """Model rows (dated rows with a non-null district) with the ``columns`` a job needs."""
+    if columns is None:
+        return dated_rows(feed).filter(F.col("district").isNotNull())
+    return _current_where(feed, columns, DATED_INPUTS + ["district"], is_model_row())
 
 
 def located_rows(df: DataFrame) -> DataFrame:

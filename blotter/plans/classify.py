@@ -43,7 +43,7 @@ SAMPLE_ROWS = 500
 
 def feature_rows(t: Tables, seed: int = DEFAULT_SEED) -> DataFrame:
     """Model rows with area, month, long category, arrest, label, split flag and coordinates."""
-    rows = model_rows(t.incidents(), ["latitude", "longitude"])
+    rows = model_rows(t.incidents(), ["area", "month", "primary_type", "arrest", "latitude", "longitude"])
     rows = with_offence_categories(rows, t.offence_categories(), short=None, long="category")
     return rows.select(
         "incident_id", "area", "month", "category", "arrest",

@@ -66,13 +66,13 @@ def location_trend(dated: DataFrame, locations: DataFrame) -> DataFrame:
 def incidents_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated incidents per year of their date text, with shares, ascending by year."""
     t = Tables(spark, tables_dir)
-    return per_year(dated_rows(t.incidents(), []))
+    return per_year(dated_rows(t.incidents(), ["year"]))
 
 
 def category_mix_by_month(spark: SparkSession, tables_dir: str, month: int = 7) -> DataFrame:
     """Dated incidents of one calendar month (all years) per short offence category."""
     t = Tables(spark, tables_dir)
-    rows = slice_by(dated_rows(t.incidents(), []), month=int(month))
+    rows = slice_by(dated_rows(t.incidents(), ["month", "primary_type"]), month=int(month))
     rows = with_offence_categories(rows, t.offence_categories(), short="category", long=None)
     return count_with_share(rows, ["category"])
 
@@ -99,7 +99,7 @@ def location_trend_by_area(spark: SparkSession, tables_dir: str, area: int = 25,
                            category: str = "Street") -> DataFrame:
     """Yearly dated incidents of one area at one kind of place, ascending by year."""
     t = Tables(spark, tables_dir)
-    rows = slice_by(dated_rows(t.incidents(), ["location_description"]), area=int(area))
+    rows = slice_by(dated_rows(t.incidents(), ["area", "year", "location_description"]), area=int(area))
     rows = slice_by(with_location_category(rows, t.location_categories()), location_category=category)
     return count_with_share(rows, ["year"]).orderBy("year")
 
@@ -117,7 +117,7 @@ def domestic_split_labelled(spark: SparkSession, tables_dir: str, area: int = 25
 def category_mix_all_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Short category mix for every calendar month, with English month names."""
     t = Tables(spark, tables_dir)
-    return category_mix(dated_rows(t.incidents(), []), t.offence_categories())
+    return category_mix(dated_rows(t.incidents(), ["month", "primary_type"]), t.offence_categories())
 
 
 def domestic_split_all_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,20 +136,21 @@ def theft_mix_all_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
 def location_trend_all_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly dated counts for every (area, kind of place)."""
     t = Tables(spark, tables_dir)
-    return location_trend(dated_rows(t.incidents(), ["location_description"]), t.location_categories())
+    return location_trend(dated_rows(t.incidents(), ["area", "year", "location_description"]),
+                          t.location_categories())
 
 
 def month_of_year_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated incidents per calendar month across all years, with names and shares."""
     t = Tables(spark, tables_dir)
-    out = count_with_share(dated_rows(t.incidents(), []), ["month"])
+    out = count_with_share(dated_rows(t.incidents(), ["month"]), ["month"])
     return out.select("month", month_name("month").alias("month_name"), "incidents", "share").orderBy("month")
 
 
 def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated incidents per hour of day (0-23) with shares and arrest rates."""
     t = Tables(spark, tables_dir)
-    counts = (dated_rows(t.incidents(), []).groupBy("hour")
+    counts = (dated_rows(t.incidents(), ["hour", "arrest"]).groupBy("hour")
               .agg(F.count(F.lit(1)).alias("incidents"), F.count_if(F.col("arrest")).alias("arrests")))
     out = with_share(counts)
     return out.select("hour", "incidents", "share",
@@ -159,7 +160,7 @@ def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incidents_per_year_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly dated counts per long offence category with the share of the year."""
     t = Tables(spark, tables_dir)
-    rows = with_offence_categories(dated_rows(t.incidents(), []), t.offence_categories(),
+    rows = with_offence_categories(dated_rows(t.incidents(), ["year", "primary_type"]), t.offence_categories(),
                                    short=None, long="category")
     return count_with_share(rows, ["year", "category"], within=["year"])
 
@@ -173,7 +174,7 @@ def _arrest_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
 def arrest_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrest rate of dated incidents per long offence category."""
     t = Tables(spark, tables_dir)
-    rows = with_offence_categories(dated_rows(t.incidents(), []), t.offence_categories(),
+    rows = with_offence_categories(dated_rows(t.incidents(), ["primary_type", "arrest"]), t.offence_categories(),
                                    short=None, long="category")
     return _arrest_counts(rows, ["category"])
 
@@ -181,20 +182,21 @@ def arrest_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrest_rate_by_area_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrest rate of dated incidents per (area, parsed year)."""
     t = Tables(spark, tables_dir)
-    return _arrest_counts(dated_rows(t.incidents(), []), ["area", "year"])
+    return _arrest_counts(dated_rows(t.incidents(), ["area", "year", "arrest"]), ["area", "year"])
 
 
 def arrest_rate_by_location_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrest rate of dated incidents per kind of place (``Other`` for unlisted or missing places)."""
     t = Tables(spark, tables_dir)
-    rows = with_location_category(dated_rows(t.incidents(), ["location_description"]), t.location_categories())
+    rows = with_location_category(dated_rows(t.incidents(), ["location_description", "arrest"]),
+                                  t.location_categories())
     return _arrest_counts(rows, ["location_category"])
 
 
 def domestic_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parsed year: domestic, not domestic and unknown counts, and the domestic share of known flags."""
     t = Tables(spark, tables_dir)
-    out = (dated_rows(t.incidents(), ["domestic"]).groupBy("year")
+    out = (dated_rows(t.incidents(), ["year", "domestic"]).groupBy("year")
            .agg(F.count(F.lit(1)).alias("incidents"),
                 F.count_if(F.col("domestic")).alias("domestic"),
                 F.count_if(~F.col("domestic")).alias("not_domestic"),
@@ -211,7 +213,7 @@ def year_over_year_change_by_area(spark: SparkSession, tables_dir: str) -> DataF
     Both sides are aggregates (a few rows per area), so the join is cheap.
     """
     t = Tables(spark, tables_dir)
-    counts = dated_rows(t.incidents(), []).groupBy("area", "year").agg(F.count(F.lit(1)).alias("incidents"))
+    counts = dated_rows(t.incidents(), ["area", "year"]).groupBy("area", "year").agg(F.count(F.lit(1)).alias("incidents"))
     prev = counts.select(F.col("area").alias("p_area"), (F.col("year") + 1).alias("p_year"),
                          F.col("incidents").alias("previous"))
     out = counts.join(prev, (counts.area == prev.p_area) & (counts.year == prev.p_year), "left")
@@ -225,7 +227,7 @@ def year_over_year_change_by_area(spark: SparkSession, tables_dir: str) -> DataF
 def district_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly counts and arrests of model rows per police district."""
     t = Tables(spark, tables_dir)
-    return (model_rows(t.incidents(), []).groupBy("district", "year")
+    return (model_rows(t.incidents(), ["district", "year", "arrest"]).groupBy("district", "year")
             .agg(F.count(F.lit(1)).alias("incidents"), F.count_if(F.col("arrest")).alias("arrests")))
 
 
@@ -239,7 +241,7 @@ def incident_count_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     dims = ["year", "area", "category", "location_category"]
-    rows = with_offence_categories(dated_rows(t.incidents(), ["location_description"]),
+    rows = with_offence_categories(dated_rows(t.incidents(), ["year", "area", "primary_type", "location_description"]),
                                    t.offence_categories(), short="category", long=None)
     rows = with_location_category(rows, t.location_categories())
     finest = rows.groupBy(*dims).agg(F.count(F.lit(1)).alias("n"))

@@ -77,7 +77,7 @@ def test_area_daily_counts(spark, small, feed_dir, tmp_path):
                                              max_files_per_trigger=2))
     from blotter.operators.populations import dated_rows
     from blotter.sources.tables import Tables
-    dated = dated_rows(Tables(spark, small).incidents(), [])
+    dated = dated_rows(Tables(spark, small).incidents(), ["area", "event_time", "arrest"])
     expected = rows(dated.groupBy("area", F.to_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("incidents"), F.count_if("arrest").alias("arrests")))
     assert_same_rows(got, expected)
