@@ -99,15 +99,24 @@ def incident_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         (~F.col("first.description").eqNullSafe(F.col("last.description"))).alias("description_changed"))
 
 
-def first_publications(feed: DataFrame, columns: list[str]) -> DataFrame:
-    """First published version of each incident, with event fields."""
-    return with_event_fields(earliest_versions(feed.select("incident_id", "updated_on", *columns)))
+def first_publications(feed: DataFrame, dated_only: bool = False) -> DataFrame:
+    """First published version of each incident that has a parsed time (and is dated, if asked).
+
+    Returns incident_id, updated_on, event_time and year.  The parse and the
+    test run on the raw rows, before the merge, so the shuffle carries a
+    timestamp and a flag instead of the date text; the test is applied to the
+    version that wins.
+    """
+    inputs = ["date_text", "area", "primary_type", "arrest"] if dated_only else ["date_text"]
+    raw = with_event_fields(feed.select("incident_id", "updated_on", *inputs))
+    raw = raw.withColumn("_keep", is_dated() if dated_only else F.col("event_time").isNotNull())
+    first = earliest_versions(raw.select("incident_id", "event_time", "year", "_keep", "updated_on"))
+    return first.filter(F.col("_keep")).drop("_keep")
 
 
 def late_report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event year, incidents first published more than 30 and 365 days after the event."""
-    first = first_publications(Tables(spark, tables_dir).incidents(), ["date_text"])
-    first = first.filter(F.col("event_time").isNotNull())
+    first = first_publications(Tables(spark, tables_dir).incidents())
     return first.groupBy("year").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count_if(F.col("updated_on") > F.col("event_time") + F.expr("INTERVAL 30 DAYS")).alias("late_30d"),
@@ -199,9 +208,7 @@ def approx_distinct_cases_by_year(spark: SparkSession, tables_dir: str) -> DataF
 
 def approx_report_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile publication delay (hours) per event year."""
-    first = first_publications(Tables(spark, tables_dir).incidents(),
-                               ["date_text", "area", "primary_type", "arrest"])
-    first = first.filter(is_dated())
+    first = first_publications(Tables(spark, tables_dir).incidents(), dated_only=True)
     delay = (epoch_micros("updated_on") - epoch_micros("event_time")) / F.lit(3.6e9)
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     out = first.groupBy("year").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))

@@ -161,14 +161,19 @@ def test_distinct_case_estimates(spark, small):
 
 
 def test_delay_quantiles_rank_tolerance(spark, small):
+    from test_functions import python_parse
     out = {r.year: r for r in quality.approx_report_delay_quantiles(spark, small).collect()}
-    first = quality.first_publications(Tables(spark, small).incidents(),
-                                       ["date_text", "area", "primary_type", "arrest"])
-    from blotter.operators.populations import is_dated
-    first = first.filter(is_dated()).select("year", "updated_on", "event_time").collect()
+    # Brute force in Python: first version per incident, dated test, delay in hours.
+    first = {}
+    for r in Tables(spark, small).incidents().collect():
+        if r.incident_id not in first or r.updated_on < first[r.incident_id].updated_on:
+            first[r.incident_id] = r
     delays = {}
-    for r in first:
-        delays.setdefault(r.year, []).append((r.updated_on - r.event_time).total_seconds() / 3600)
+    for r in first.values():
+        t = python_parse(r.date_text)
+        if t is None or r.area is None or r.primary_type is None or r.arrest is None:
+            continue
+        delays.setdefault(t.year, []).append((r.updated_on - t).total_seconds() / 3600)
     assert out.keys() == delays.keys()
     for year, values in delays.items():
         values.sort()
@@ -180,6 +185,25 @@ def test_delay_quantiles_rank_tolerance(spark, small):
             assert ranks and min(abs(rk - target) for rk in ranks) <= max(1, 0.01 * n)
 
 
+def test_late_reports_match_brute_force(spark, small):
+    from test_functions import python_parse
+    first = {}
+    for r in Tables(spark, small).incidents().collect():
+        if r.incident_id not in first or r.updated_on < first[r.incident_id].updated_on:
+            first[r.incident_id] = r
+    expected = {}
+    for r in first.values():
+        t = python_parse(r.date_text)
+        if t is None:
+            continue
+        e = expected.setdefault(t.year, [0, 0, 0])
+        e[0] += 1
+        e[1] += (r.updated_on - t).total_seconds() > 30 * 86400
+        e[2] += (r.updated_on - t).total_seconds() > 365 * 86400
+    got = {r.year: [r.incidents, r.late_30d, r.late_365d] for r in quality.late_report_counts(spark, small).collect()}
+    assert got == expected
+
+
 # ---------------------------------------------------------------- classifiers
 
 
