@@ -22,12 +22,13 @@ from blotter.operators.lookups import (
 )
 from blotter.operators.populations import (
     current_rows,
+    dated_rows,
     is_dated,
     is_located,
     is_model_row,
     with_event_fields,
 )
-from blotter.operators.versions import earliest_versions
+from blotter.operators.versions import earliest_versions, latest_versions
 from blotter.plans.sql import with_populations
 from blotter.sources.tables import Tables
 
@@ -125,9 +126,8 @@ def late_report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_year_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated rows whose export year differs from the year of their date text."""
-    cur = with_event_fields(current_rows(Tables(spark, tables_dir).incidents(),
-                                         ["date_text", "area", "primary_type", "arrest", "source_year"]))
-    rows = cur.filter(is_dated() & F.col("source_year").isNotNull() & (F.col("source_year") != F.col("year")))
+    dated = dated_rows(Tables(spark, tables_dir).incidents(), ["source_year", "year"])
+    rows = dated.filter(F.col("source_year").isNotNull() & (F.col("source_year") != F.col("year")))
     return rows.select("incident_id", "source_year", "year",
                        (F.col("source_year") - F.col("year")).alias("difference"))
 
@@ -153,19 +153,29 @@ def unmapped_taxonomy_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_population_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sizes of the analysis populations, from the raw feed down to model rows."""
+    """Sizes of the analysis populations, from the raw feed down to model rows.
+
+    Each version's memberships are boolean flags computed on the raw rows;
+    the merge then carries five flags per incident instead of eight columns.
+    """
     t = Tables(spark, tables_dir)
     feed = t.incidents()
-    cur = with_event_fields(current_rows(feed, [
-        "date_text", "area", "primary_type", "arrest", "district", "description", "latitude", "longitude"]))
-    cur = with_theft_tier(cur, t.theft_tiers())
+    raw = with_event_fields(feed.select(
+        "incident_id", "updated_on", "date_text", "area", "primary_type", "arrest", "district", "description",
+        "latitude", "longitude"))
+    raw = with_theft_tier(raw, t.theft_tiers())
+    flags = raw.select(
+        "incident_id", is_dated().alias("dated"), is_model_row().alias("model"), is_located().alias("located"),
+        (F.col("primary_type") == "THEFT").alias("theft"), (F.col("tier") == HIGH_TIER).alias("high_tier"),
+        "updated_on")
+    cur = latest_versions(flags)
     sizes = cur.agg(
         F.count(F.lit(1)).alias("current_rows"),
-        F.count_if(is_dated()).alias("dated_rows"),
-        F.count_if(is_model_row()).alias("model_rows"),
-        F.count_if(is_located()).alias("located_rows"),
-        F.count_if(F.col("primary_type") == "THEFT").alias("theft_rows"),
-        F.count_if(F.col("tier") == HIGH_TIER).alias("high_tier_rows"))
+        F.count_if(F.col("dated")).alias("dated_rows"),
+        F.count_if(F.col("model")).alias("model_rows"),
+        F.count_if(F.col("located")).alias("located_rows"),
+        F.count_if(F.col("theft")).alias("theft_rows"),
+        F.count_if(F.col("high_tier")).alias("high_tier_rows"))
     names = ["current_rows", "dated_rows", "model_rows", "located_rows", "theft_rows", "high_tier_rows"]
     feed_rows = feed.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("feed_rows").alias("population"), "rows")
     return feed_rows.unionByName(_stack(sizes, names, "population", "rows"))
