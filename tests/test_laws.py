@@ -378,3 +378,19 @@ def test_saved_forest_scores_like_the_fitted_one(spark, small, tmp_path):
     saved = classify.train_arrest_forest_model(spark, small, output=str(tmp_path / "job"))
     assert saved.count() == test.count()
     assert saved.filter(F.col("probability").isNull()).count() == 0
+
+
+def test_interrupted_compaction_keeps_the_live_generation(spark, small, tmp_path):
+    from blotter.operators.versions import latest_versions
+    feed = Tables(spark, small).incidents()
+    cut = F.lit("2012-01-01 00:00:00").cast("timestamp_ntz")
+    store = IncidentStore(spark, str(tmp_path / "store"))
+    store.apply(feed.filter(F.col("updated_on") < cut), "a")
+    store.apply(feed.filter(F.col("updated_on") >= cut), "b")
+    # A compaction stopped after writing the next generation's base but before its marker.
+    partial = latest_versions(feed.filter(F.col("updated_on") < cut).select(*INCIDENT_COLUMNS))
+    partial.write.parquet(store.delivery_path("base-000001", 2))
+    assert store.generation() == 1
+    assert sorted(rows(store.current())) == sorted(rows(current_rows(feed)))
+    assert store.compact() == 2  # rerunning the compaction rewrites the base and commits it
+    assert sorted(rows(store.current())) == sorted(rows(current_rows(feed)))
