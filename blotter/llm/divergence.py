@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.text import (Words, encode_parts, mix, slices, split_words, sum_per_document, text_bytes,
                               with_text_columns)
+from blotter.session import materialize
 
 #: Character classes by UTF-8 byte; what is in none of the strings counts as its range says.
 LOWER, UPPER, DIGIT, STOP, SYMBOL, SPACE, BREAK, FOREIGN, IGNORED = range(9)
@@ -134,9 +135,9 @@ def gather_references(documents: DataFrame, least_words: int = 1_000, max_langua
                     [langs.dictionary, pa.nulls(len(counts), pa.string()), pa.array(np.full(len(counts), kind)),
                      pa.array(counts)], ["lang", "word", "class", "n"])
 
-    counts = (documents.select("text", "lang").filter("lang IS NOT NULL AND text IS NOT NULL")
-              .mapInArrow(run, "lang string, word string, class long, n long")
-              .groupBy("lang", "word", "class").agg(F.sum("n").alias("n")))
+    counts = materialize(documents.select("text", "lang").filter("lang IS NOT NULL AND text IS NOT NULL")
+                         .mapInArrow(run, "lang string, word string, class long, n long")
+                         .groupBy("lang", "word", "class").agg(F.sum("n").alias("n")), "reference-counts")
     total = F.max(F.when(F.col("word").isNull() & (F.col("class") == -1), F.col("n")))
     known = (counts.groupBy("lang").agg(
         total.alias("total"),
