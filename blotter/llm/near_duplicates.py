@@ -1,21 +1,23 @@
 """Near-duplicate detection with b-bit MinHash.
 
 A document is the set of its word shingles.  Minima under 96 hash functions
-are taken once; groups of four form 24 bands that find candidates, and the low
-two bits of each minimum are packed into a signature that estimates the
+form 24 bands of four that find candidates.  Minima of 1,024 ranges of one more
+hash are cut to a few low bits and packed into a signature, which estimates the
 similarity of a candidate pair by counting bits.  What passes is confirmed on
 the full sets, so a link is exact; a pair at similarity 0.8 shares no band in
 about three of a million cases.
 
-Work stays proportional to the input however large a group of copies is:
-equal sets are folded into one first, members of a band are compared with one
-of them, and only bands that still hold separate components after that have
-the members outside the largest one compared with the rest.
+Large groups of copies are not compared pair by pair: equal sets are folded
+into one first, and members of a band are compared with its hub, the document
+that shares bands with most others.  In a family of edited copies that is the
+text closest to all of them.  Only bands that still hold separate components
+after that have the members outside the largest one compared with the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,11 @@ from pyspark.sql import functions as F
 from blotter.llm.text import hash_vocabulary, mix, slices, split_words, with_text_columns
 from blotter.session import materialize
 
-BANDS, ROWS, LOW_BITS = 24, 4, 2
+BANDS, ROWS = 24, 4
 HASHES = BANDS * ROWS
+#: Ranges of the signature, and the bits kept of each range's minimum; the value 0 marks an empty range.
+RANGES, LOW_BITS = 1024, 4
+CHANCE = 1 / (2 ** LOW_BITS - 1)
 #: Odd multipliers and offsets of the hash functions.
 _SEEDS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 MULTIPLIERS, OFFSETS = _SEEDS[:HASHES, None] | np.uint64(1), _SEEDS[HASHES:, None]
@@ -61,6 +66,17 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """Low bits of the least hash in each range, as one bit plane after another."""
+    if not len(shingles):
+        return np.zeros(LOW_BITS * RANGES // 64, np.int64)
+    place = (shingles >> np.uint64(64 - RANGES.bit_length() + 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(place, prepend=-1))  # the set is sorted
+    low = np.zeros(RANGES, np.uint8)
+    low[place[first]] = 1 + shingles[first] % np.uint64(2 ** LOW_BITS - 1)
+    return np.packbits(low >> np.arange(LOW_BITS, dtype=np.uint8)[:, None] & 1, axis=1).ravel().view(np.int64)
+
+
 def sketch(documents: DataFrame, size: int, carry: Sequence[str]) -> DataFrame:
     """Add set size, a 128-bit fingerprint of the set, the packed signature and the band keys."""
 
@@ -70,43 +86,38 @@ def sketch(documents: DataFrame, size: int, carry: Sequence[str]) -> DataFrame:
         low = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64)
         high = np.array([mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64) for s in sets], np.uint64)
         least = np.array([minima(s) for s in sets], np.uint64).reshape(n, HASHES)
-        planes = [(least >> np.uint64(bit) & np.uint64(1)).astype(np.uint8) for bit in range(LOW_BITS)]
-        packed = np.concatenate([np.packbits(np.pad(p, ((0, 0), (0, -HASHES % 64))), axis=1) for p in planes], axis=1)
-        signature = np.ascontiguousarray(packed).view(np.int64)
         keys = np.tile(np.arange(BANDS, dtype=np.uint64), (n, 1))
         for row in range(ROWS):
             keys = mix(keys) + least[:, row::ROWS]
         lists = [pa.array([v if len(s) else [] for v, s in zip(values.tolist(), sets)], pa.list_(pa.int64()))
-                 for values in (signature, mix(keys).view(np.int64))]
+                 for values in (np.array([signature(s) for s in sets]), mix(keys).view(np.int64))]
         return [np.array([len(s) for s in sets], np.int64), low.view(np.int64), high.view(np.int64), *lists]
 
     return with_text_columns(documents, SKETCH, compute, carry)
 
 
 def estimated_similarity(left: Column, right: Column) -> Column:
-    """Similarity from two signatures: the share of equal low bits, less what chance makes equal."""
-    words = -(-HASHES // 64)
-    differing = F.lit(0)
+    """Similarity from two signatures: the share of equal minima, less what chance makes equal."""
+    words = RANGES // 64
+    equal, used = F.lit(0), F.lit(0)
     for w in range(words):
-        mask = F.lit(0).cast("long")
-        for bit in range(LOW_BITS):
-            mask = mask.bitwiseOR(left[bit * words + w].bitwiseXOR(right[bit * words + w]))
-        differing = differing + F.bit_count(mask)
-    chance = 0.5 ** LOW_BITS
-    return ((1 - differing / HASHES) - chance) / (1 - chance)
+        planes = [(left[bit * words + w], right[bit * words + w]) for bit in range(LOW_BITS)]
+        differing = reduce(Column.bitwiseOR, [a.bitwiseXOR(b) for a, b in planes])
+        filled = reduce(Column.bitwiseOR, [a.bitwiseOR(b) for a, b in planes])
+        equal = equal + F.bit_count(filled.bitwiseAND(F.bitwise_not(differing)))
+        used = used + F.bit_count(filled)
+    return (equal / used - CHANCE) / (1 - CHANCE)
 
 
-def confirm(pairs: DataFrame, documents: DataFrame, size: int, similarity: float) -> DataFrame:
+def confirm(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
     """Those ``left_id``, ``right_id`` pairs whose full shingle sets reach ``similarity``.
 
-    Only texts that occur in a pair are moved.  They are few against the
-    collection, and rows of a popular partner are split by adaptive execution.
+    Pairs grow with the collection, so they are never broadcast; rows of a
+    popular partner are split by adaptive execution.
     """
-    wanted = pairs.select(F.explode(F.array("left_id", "right_id")).alias("doc_id")).distinct()
-    texts = materialize(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                        .dropDuplicates(["doc_id"]), "paired-texts")
-    both = (pairs.join(texts.select(F.col("doc_id").alias("left_id"), F.col("text").alias("left_text")), "left_id")
-            .join(texts.select(F.col("doc_id").alias("right_id"), F.col("text").alias("right_text")), "right_id"))
+    both = (texts.select(F.col("doc_id").alias("left_id"), F.col("text").alias("left_text"))
+            .join(pairs.hint("merge"), "left_id")
+            .join(texts.select(F.col("doc_id").alias("right_id"), F.col("text").alias("right_text")).hint("merge"), "right_id"))
     percent = round(100 * similarity)
 
     def run(batches):
@@ -152,7 +163,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def link_representatives(sets: DataFrame, documents: DataFrame, size: int, similarity: float) -> DataFrame:
     """Components among distinct sets (``doc_id``, ``n_shingles``, ``signature``, ``bands``)."""
-    slack = 5 * (0.25 / HASHES) ** 0.5 / (1 - 0.5 ** LOW_BITS)  # five standard errors at most
+    slack = 4 * (similarity * (1 - similarity) / RANGES) ** 0.5 / (1 - CHANCE)  # four standard errors
     alike = ((F.least("left_n", "right_n") >= similarity * F.greatest("left_n", "right_n"))
              & (estimated_similarity(F.col("left_signature"), F.col("right_signature")) >= similarity - slack))
 
@@ -161,12 +172,19 @@ def link_representatives(sets: DataFrame, documents: DataFrame, size: int, simil
                            F.col("signature").alias(f"{name}_signature"), *[F.col(c).alias(f"{name}_{c}") for c in more])
 
     members = sets.select("doc_id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = materialize(members.join(shared, "band"), "band-members")
-    stars = members.filter("doc_id != first").select(F.col("doc_id").alias("left_id"), F.col("first").alias("right_id")).distinct()
+    reach = members.groupBy("doc_id").agg(F.sum("n").alias("reach"))
+    hubs = (members.join(reach, "doc_id").groupBy("band")
+            .agg(F.max_by("doc_id", F.struct("reach", -F.col("doc_id"))).alias("hub")))
+    stars = (members.join(hubs, "band").filter("doc_id != hub")
+             .select(F.col("doc_id").alias("left_id"), F.col("hub").alias("right_id")).distinct())
     stars = materialize(stars.join(side(sets, "left"), "left_id").join(side(sets, "right"), "right_id")
                         .filter(alike).select("left_id", "right_id"), "candidate-pairs")
-    links = materialize(confirm(stars, documents, size, similarity), "confirmed-pairs")
+    # One shuffle brings together the texts that any pair can need.
+    texts = materialize(documents.select("doc_id", "text").join(members.select("doc_id").distinct().hint("merge"), "doc_id")
+                        .dropDuplicates(["doc_id"]), "paired-texts")
+    links = materialize(confirm(stars, texts, size, similarity), "confirmed-pairs")
     components = connected_components(links)
 
     # Bands whose members are still apart: compare those outside the largest component with the others.
@@ -187,7 +205,7 @@ def link_representatives(sets: DataFrame, documents: DataFrame, size: int, simil
     more = materialize(apart_pairs, "candidate-pairs")
     if more.isEmpty():
         return components
-    return connected_components(links.union(confirm(more, documents, size, similarity)))
+    return connected_components(links.union(confirm(more, texts, size, similarity)))
 
 
 def group_near_duplicates(documents: DataFrame, shingle_size: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -222,4 +240,4 @@ def drop_near_duplicates(documents: DataFrame, shingle_size: int = 5, similarity
     """
     groups = group_near_duplicates(documents, shingle_size, similarity)
     dropped = materialize(groups.filter("NOT kept").select("doc_id").distinct(), "dropped-documents")
-    return documents.join(dropped, "doc_id", "left_anti")
+    return documents.join(dropped.hint("merge"), "doc_id", "left_anti")
