@@ -193,14 +193,16 @@ def link_representatives(sets: DataFrame, documents: DataFrame, size: int, simil
     parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     apart = (parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
                                        F.count("*").alias("parts")).filter("parts > 1").drop("parts"))
-    rows = materialize(placed.join(apart, "band").join(sets.select("doc_id", "n_shingles", "signature"), "doc_id"),
+    rows = materialize(placed.join(apart, "band").join(sets, "doc_id"),
                        "open-bands")
     outside = F.col("component") != F.col("largest")
-    left = side(rows.filter(outside), "left", "band", "component")
-    right = side(rows.withColumn("outside", outside), "right", "band", "component", "outside")
+    left = side(rows.filter(outside), "left", "band", "component", "bands")
+    right = side(rows.withColumn("outside", outside), "right", "band", "component", "outside", "bands")
+    # A pair that shares several bands is taken from one of them.
+    once = F.array_min(F.array_intersect("left_bands", "right_bands")) == F.col("left_band")
     apart_pairs = (left.join(right, (F.col("left_band") == F.col("right_band"))
                              & (F.col("left_component") != F.col("right_component"))
-                             & (~F.col("right_outside") | (F.col("left_id") > F.col("right_id"))) & alike)
+                             & (~F.col("right_outside") | (F.col("left_id") > F.col("right_id"))) & alike & once)
                    .select("left_id", "right_id").distinct().join(stars, ["left_id", "right_id"], "left_anti"))
     more = materialize(apart_pairs, "candidate-pairs")
     if more.isEmpty():
