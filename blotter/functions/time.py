@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted date text: MM/dd/yyyy hh:mm:ss followed by AM or PM.
-DATE_TEXT_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M$"
+DATE_TEXT_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M\z"
 
 # English month names, January first.
 MONTH_NAMES = [

@@ -54,9 +54,3 @@ def cap_rows(df: DataFrame, n: int | None, key: str | list[str]) -> DataFrame:
 def count_by(df: DataFrame, keys: list[str], output: str = "incidents") -> DataFrame:
     """Row count per key combination; null is a group of its own, empty groups are absent."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(output))
-
-
-def is_valid_number(col: Column | str) -> Column:
-    """True for a non-null, non-NaN double."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNotNull() & ~F.isnan(c.cast(T.DoubleType()))

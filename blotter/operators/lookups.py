@@ -19,21 +19,14 @@ from pyspark.sql import functions as F
 
 from blotter.sources.tables import LOOKUP_ROW_BOUND
 
-_checked: dict[tuple[str, int], bool] = {}
-
 
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_BOUND) -> DataFrame:
     """Hint ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The check is one small count (``limit(max_rows + 1)``), cached per plan
-    within the session.
+    The check is one small count (``limit(max_rows + 1)``), made each time: a
+    lookup may have grown since the last.
     """
-    key = (f"{df.sparkSession.sparkContext.applicationId}:{df.semanticHash()}", max_rows)
-    small = _checked.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _checked[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def first_per_key(lookup: DataFrame, key: str, value: str, order: str | None = None) -> DataFrame:

@@ -20,11 +20,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def _pick(df: DataFrame, key: str, order: str, latest: bool) -> DataFrame:
     rest = [c for c in df.columns if c != key]
     picker = F.max_by if latest else F.min_by
+    if all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in rest):
+        # Buffers of fixed width are aggregated by hash; a struct would be sorted.
+        return df.groupBy(key).agg(*[picker(c, order).alias(c) for c in rest])
     row = F.struct(*[F.col(c) for c in rest])
     return (df.groupBy(key)
               .agg(picker(row, F.col(order)).alias("_v"))

@@ -13,10 +13,13 @@ unseen category taking the next index.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,8 @@ from blotter.plans.sql import with_populations
 from blotter.session import materialize, scratch_path
 from blotter.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 FEATURES = ["area", "month", "category_index"]
 FEATURE_NAMES = ["area", "month", "category"]
 FOREST_TREES = 3
@@ -61,8 +66,9 @@ def _indexer() -> StringIndexer:
 
 
 def forest_pipeline(seed: int = FOREST_SEED) -> Pipeline:
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=FOREST_TREES,
-                                    maxDepth=FOREST_DEPTH, maxBins=FOREST_BINS, impurity="gini",
+    # On a 0/1 label variance ranks splits as Gini impurity does, and leaves keep their arrest rates.
+    forest = RandomForestRegressor(labelCol="label", featuresCol="features", numTrees=FOREST_TREES,
+                                    maxDepth=FOREST_DEPTH, maxBins=FOREST_BINS, impurity="variance",
                                     featureSubsetStrategy="all", seed=seed)
     return Pipeline(stages=[_indexer(), VectorAssembler(inputCols=FEATURES, outputCol="features"), forest])
 
@@ -76,7 +82,8 @@ def logistic_pipeline() -> Pipeline:
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Apply a fitted pipeline; add ``probability`` of arrest and ``prediction`` = probability > 0.5."""
     scored = model.transform(rows)
-    scored = (scored.withColumn("_p", vector_to_array(F.col("probability"))[1])
+    probability = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
+    scored = (scored.withColumn("_p", probability)
                     .drop("features", "rawPrediction", "prediction", "probability"))
     return (scored.withColumnRenamed("_p", "probability")
                   .withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)))
@@ -121,6 +128,7 @@ def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrest_forest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the three-tree forest on training rows and score every test row."""
     scored, _ = forest_test_scores(Tables(spark, tables_dir))
+    log.info("arrest forest: test AUC %s", roc_auc(scored))
     return with_status(scored).select("incident_id", "category", "arrest", "label", "prediction",
                                       "probability", "latitude", "longitude", "status")
 
@@ -208,6 +216,16 @@ def train_arrest_forest_model(spark: SparkSession, tables_dir: str, output: str
                                       "status", F.lit(path).alias("model_path"))
 
 
+def arrest_forest_scores_from_saved_model(spark: SparkSession, tables_dir: str,
+                                          model_path: str | None = None) -> DataFrame:
+    """Score every test row with a saved forest; without a path, one is trained and saved first."""
+    if model_path is None:
+        model_path = train_arrest_forest_model(spark, tables_dir).select("model_path").first()[0]
+    test = feature_rows(Tables(spark, tables_dir)).filter(~F.col("is_train"))
+    return score(PipelineModel.load(model_path), test).select(
+        "incident_id", "area", "month", "category", "arrest", "label", "prediction", "probability", "latitude", "longitude")
+
+
 def arrest_forest_sample(spark: SparkSession, tables_dir: str, rows: int = SAMPLE_ROWS) -> DataFrame:
     """The located test predictions with the lowest incident ids (a top-k report)."""
     scored = arrest_forest_predictions(spark, tables_dir)

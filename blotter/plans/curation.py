@@ -9,8 +9,6 @@ returned plan has no lineage to the raw feed.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +29,8 @@ from blotter.operators.populations import (
 from blotter.plans.profiles import typed_profile
 from blotter.plans.sql import with_populations
 from blotter.session import scratch_path
-from blotter.sources.curated import IncidentStore
+from blotter.sources.csv import read_incident_csv
+from blotter.sources.curated import IncidentStore, read_written
 from blotter.sources.sinks import write_json_lines
 from blotter.sources.tables import INCIDENT_COLUMNS, Tables
 
@@ -45,7 +44,7 @@ QUARANTINE_CHECKS = [
     ("date_unparseable", "event_time"),
 ]
 
-SECOND_DELIVERY_FROM = datetime.datetime(2024, 1, 1)
+SECOND_DELIVERY_FROM = "2024-01-01 00:00:00"
 
 
 def _output(spark: SparkSession, output: str | None, purpose: str) -> str:
@@ -72,8 +71,15 @@ def current_incident_versions(spark: SparkSession, tables_dir: str, output: str
     return store.current()
 
 
+def import_incident_csv(spark: SparkSession, export: str, output: str | None = None) -> DataFrame:
+    """Load a CSV export of the feed into the curated store; one current row per incident."""
+    store = IncidentStore(spark, _output(spark, output, "imported-incidents"))
+    store.apply(read_incident_csv(spark, export), "export")
+    return store.current()
+
+
 def incremental_incident_merge(spark: SparkSession, tables_dir: str, output: str | None = None,
-                               split_at: datetime.datetime = SECOND_DELIVERY_FROM) -> DataFrame:
+                               split_at: str = SECOND_DELIVERY_FROM) -> DataFrame:
     """Load the feed as two deliveries split by publication time and upsert the second."""
     feed = Tables(spark, tables_dir).incidents()
     store = IncidentStore(spark, _output(spark, output, "incident-merge"))
@@ -122,6 +128,16 @@ def classify_rows(current: DataFrame) -> DataFrame:
     return with_event_fields(current).withColumn("reason", quarantine_reason())
 
 
+def write_outcomes(current: DataFrame, path: str) -> DataFrame:
+    """Write current rows as partitions ``outcome=quarantine`` and ``outcome=dated``; return the quarantine."""
+    rows = classify_rows(current)
+    rows = rows.withColumn("outcome", F.when(F.col("reason").isNull(), "dated").otherwise("quarantine"))
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    # With a schema and the parent folder, a feed without one of the outcomes is read as well.
+    written = read_written(current.sparkSession, path, rows.schema)
+    return written.filter("outcome = 'quarantine'").select("incident_id", "updated_on", "date_text", "reason")
+
+
 def quarantine_incident_reports(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Split current rows into a quarantine (with the first failing check) and the dated rows.
 
@@ -130,11 +146,7 @@ def quarantine_incident_reports(spark: SparkSession, tables_dir: str, output: st
     merged once.  Returns the quarantine table.
     """
     path = _output(spark, output, "incident-quarantine")
-    rows = classify_rows(current_rows(Tables(spark, tables_dir).incidents()))
-    rows = rows.withColumn("outcome", F.when(F.col("reason").isNull(), "dated").otherwise("quarantine"))
-    rows.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    quarantine = spark.read.parquet(f"{path}/outcome=quarantine")
-    return quarantine.select("incident_id", "updated_on", "date_text", "reason")
+    return write_outcomes(current_rows(Tables(spark, tables_dir).incidents()), path)
 
 
 def export_incidents_json(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

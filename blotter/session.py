@@ -2,14 +2,12 @@
 
 Jobs that cut lineage, keep streaming state or stage intermediate tables write
 under the folder the cluster names in ``spark.checkpoint.dir`` (shared storage
-such as HDFS or an object store).  On a cluster a session without that
-setting is a configuration error.  Only a ``local[...]`` session, where driver
-and executors share one machine, gets a fresh temporary folder instead.
+such as HDFS or an object store).  Where that is unset they use the session's
+warehouse, which is shared as well; never a machine's temporary folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +16,9 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder configured for this session."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_KEY} is not set; point it at shared storage before "
-                "running jobs that keep state or cut lineage"
-            )
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register the configured folder with the SparkContext for ``DataFrame.checkpoint``."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    """The shared folder for intermediate tables: ``spark.checkpoint.dir``, else one in the warehouse."""
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_intermediate").rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.time import parse_event_time
 from blotter.sources.tables import INCIDENT_SCHEMA, PROFILE_TEXT_COLUMNS
 
 # Header names of the public incident export, in the order of the fixed schema.
@@ -41,6 +42,7 @@ _TEXT_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
     "mode": "PERMISSIVE",
+    "escape": '"',
     "multiLine": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -71,8 +73,9 @@ def read_incident_csv(spark: SparkSession, path: str,
     for field in INCIDENT_SCHEMA.fields:
         text = F.col(f"`{headers[field.name]}`")
         if field.name == "updated_on":
-            value = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"),
-                           text.try_cast("timestamp_ntz"))
+            iso = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"),
+                         text.try_cast("timestamp_ntz"))
+            value = F.coalesce(parse_event_time(text), iso)  # exports write it like the event's date
         elif field.dataType.simpleString() == "string":
             value = text
         elif field.dataType.simpleString() == "boolean":

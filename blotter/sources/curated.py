@@ -1,41 +1,33 @@
-"""The curated table of current incident versions, kept as a log of merged deliveries.
+"""The curated table of current incident versions: one Parquet folder per delivery.
 
-Layout under ``root``::
-
-    gen=<g>/delivery=<name>/part-*.parquet     rows of one delivery, merged per incident
-    _generations/gen=<g>/part-*.parquet         commit marker of generation g
-
-Each delivery is merged to one row per incident on its own and written to
-its own folder with ``overwrite``, so
-
-* re-applying a delivery rewrites the same folder with the same rows;
-* a delivery interrupted part-way is completed by applying it again;
-* reading merges the delivery folders of the live generation with the same
-  "latest ``updated_on`` wins" rule, so an older version never overwrites a
-  newer one, whatever the order in which deliveries were applied.
-
-Writes touch only the incoming delivery, never the stored history, so an
-upsert costs O(delivery) rather than O(table); readers pay the merge
-(merge-on-read).  :meth:`IncidentStore.compact` bounds that cost: it writes
-the merged table as the base of a new generation and then commits the
-generation with a marker, so readers switch over atomically, and an
-interrupted compaction leaves the previous generation live.  Nothing is
-deleted: superseded generations are left for the storage's lifecycle rules.
-
-One writer at a time: deliveries and compactions of one store must not run
-concurrently.
+Each delivery is merged to one row per incident and written to
+``root/delivery=<name>`` with ``overwrite``, so applying it again changes
+nothing, and an interrupted one is completed by applying it again.  Reading
+merges the folders with the same "latest ``updated_on`` wins" rule, whatever
+the order in which deliveries came; a table of one delivery is read as it is.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators.versions import latest_versions
 from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 
-_STORED_SCHEMA = T.StructType(INCIDENT_SCHEMA.fields + [T.StructField("delivery", T.StringType())])
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table under ``path``, empty if nothing was ever written there.
+
+    Any other failure to read is raised: an unreadable table is not an empty one.
+    """
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 class IncidentStore:
@@ -45,64 +37,13 @@ class IncidentStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # ------------------------------------------------------------ generations
-
-    def _markers(self) -> str:
-        return f"{self.root}/_generations"
-
-    def generation(self) -> int:
-        """The live generation: the highest committed one (1 before any compaction)."""
-        try:
-            row = self.spark.read.parquet(self._markers()).agg(F.max("gen").alias("g")).first()
-        except Exception:  # no marker written yet
-            return 1
-        return 1 if row is None or row["g"] is None else int(row["g"])
-
-    def _gen_path(self, gen: int) -> str:
-        return f"{self.root}/gen={gen:06d}"
-
-    # ------------------------------------------------------------ writes
-
-    def delivery_path(self, name: str, gen: int | None = None) -> str:
-        return f"{self._gen_path(gen or self.generation())}/delivery={name}"
-
     def apply(self, delivery: DataFrame, name: str) -> None:
         """Upsert one delivery (any rows of the feed) under a stable delivery name."""
         merged = latest_versions(delivery.select(*INCIDENT_COLUMNS))
-        merged.write.mode("overwrite").parquet(self.delivery_path(name))
-
-    def compact(self) -> int:
-        """Fold the live generation into one base folder of a new generation; returns its number."""
-        live = self.generation()
-        new = live + 1
-        base = self._read_generation(live)
-        if base is None:
-            return live
-        latest_versions(base).write.mode("overwrite").parquet(self.delivery_path(f"base-{live:06d}", new))
-        marker = self.spark.range(1).select(F.lit(live).alias("compacted_from"))
-        marker.write.mode("overwrite").parquet(f"{self._markers()}/gen={new:06d}")
-        return new
-
-    # ------------------------------------------------------------ reads
-
-    def _read_generation(self, gen: int) -> DataFrame | None:
-        path = self._gen_path(gen)
-        try:
-            stored = self.spark.read.schema(_STORED_SCHEMA).option("basePath", path).parquet(path)
-            stored.limit(0).collect()  # fails fast when the generation has no files yet
-        except Exception:
-            return None
-        return stored.select(*INCIDENT_COLUMNS)
+        merged.write.mode("overwrite").parquet(f"{self.root}/delivery={name}")
 
     def current(self) -> DataFrame:
-        """One row per incident: the latest version over the live generation's deliveries."""
-        stored = self._read_generation(self.generation())
-        if stored is None:
-            return self.spark.createDataFrame([], INCIDENT_SCHEMA)
-        return latest_versions(stored)
-
-    def deliveries(self) -> DataFrame:
-        """Rows stored per delivery folder of the live generation (for monitoring)."""
-        path = self._gen_path(self.generation())
-        stored = self.spark.read.option("basePath", path).parquet(path)
-        return stored.groupBy("delivery").agg(F.count(F.lit(1)).alias("rows"))
+        """One row per incident: the latest version over all deliveries."""
+        stored = read_written(self.spark, self.root, INCIDENT_SCHEMA)
+        deliveries = {file.rsplit("/", 2)[-2] for file in stored.inputFiles()}
+        return stored if len(deliveries) <= 1 else latest_versions(stored)

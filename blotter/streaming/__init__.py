@@ -1,20 +1,9 @@
 """Structured Streaming versions of the curation and counting jobs.
 
-Two patterns, both restart-safe through the query checkpoint:
-
-* **Upsert logs** (current versions, quarantine): every micro-batch is merged
-  to one row per incident (partial aggregation, so re-delivered copies
-  collapse before the shuffle) and written with ``overwrite`` to its own
-  ``batch=<id>`` folder.  A replayed batch rewrites the same folder; readers
-  merge all folders with "latest ``updated_on`` wins".
-* **Latest-version counters** (per-year, per-month, per-day and panel
-  counts): a streaming aggregation keyed by ``incident_id`` keeps, in the
-  checkpointed state store, the group each incident's latest version counts
-  in (``max_by`` on the version, so stale versions and copies never win, and
-  the partial aggregation step collapses copies before the shuffle).  Each
-  trigger ``foreachBatch`` aggregates that per-incident state into a small
-  count snapshot written under its batch id, so a batch replayed after a
-  failure rewrites the same snapshot instead of counting twice.  All of it
-  runs in the JVM; no Python runs per incident.  Nothing is dropped for
-  lateness: no watermark evicts state.
+Every micro-batch is merged to one row per incident (partial aggregation, so
+re-delivered copies collapse before the shuffle), reduced to the typed columns
+that a job needs, and written with ``overwrite`` under its batch id.  A trigger
+costs the size of its batch, a batch replayed after a failure rewrites the same
+rows, and results merge the log with "latest ``updated_on`` wins".  Nothing is
+dropped for lateness.
 """

@@ -26,7 +26,7 @@ from blotter.operators.versions import latest_versions
 from blotter.plans.curation import (
     CURRENT_INCIDENT_VERSIONS_SQL,
     QUARANTINE_INCIDENT_REPORTS_SQL,
-    classify_rows,
+    write_outcomes,
 )
 from blotter.plans.distributions import (
     CATEGORY_MIX_ALL_MONTHS_SQL,
@@ -42,32 +42,24 @@ from blotter.session import scratch_path
 from blotter.sources.curated import IncidentStore
 from blotter.sources.tables import INCIDENT_COLUMNS, Tables
 from blotter.streaming.feed import incident_table_stream
-from blotter.streaming.state import SnapshotTable, count_snapshot, latest_contributions, run_available
+from blotter.streaming.state import latest_logged, run_available
 
 
 def _workdir(spark: SparkSession, workdir: str | None, purpose: str) -> str:
     return workdir.rstrip("/") if workdir else scratch_path(spark, purpose)
 
 
-def _counting_stream(stream: DataFrame, contribution: F.Column, contribution_schema: str, keys: list[str],
+def _counting_stream(stream: DataFrame, counts: F.Column, columns: dict[str, F.Column], keys: list[str],
                      measures: dict[str, F.Column], workdir: str) -> DataFrame:
-    """Maintain per-incident latest contributions and return the final count snapshot.
+    """Count every incident once, in the group of its latest version.
 
-    ``contribution`` is a JSON object (DDL ``contribution_schema``) holding the
-    group keys and any measure inputs of an incident's version, or null when
-    the version does not count; ``measures`` are summed per key.
+    ``counts`` says whether a version counts at all, ``columns`` are the group
+    keys and measure inputs of a version; ``measures`` are summed per key.
     """
-    state = latest_contributions(stream, contribution)
-    types = dict(field.strip().split(" ", 1) for field in contribution_schema.split(","))
-    snapshot_schema = ", ".join([f"{k} {types[k]}" for k in keys] + [f"{m} bigint" for m in measures])
-    snapshots = SnapshotTable(stream.sparkSession, f"{workdir}/snapshots", snapshot_schema)
-
-    def parse(d: DataFrame) -> DataFrame:
-        return d.withColumn("_k", F.from_json("contribution", contribution_schema)).select("_k.*")
-
-    run_available(state, count_snapshot(snapshots, keys, measures, parse), f"{workdir}/checkpoint",
-                  output_mode="complete")
-    return snapshots.latest()
+    rows = stream.select("incident_id", "updated_on", F.coalesce(counts, F.lit(False)).alias("counts"),
+                         *[c.alias(name) for name, c in columns.items()])
+    current = latest_logged(rows, workdir).filter("counts")
+    return current.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(n) for n, m in measures.items()])
 
 
 def stream_current_versions(spark: SparkSession, tables_dir: str, workdir: str | None = None,
@@ -88,8 +80,7 @@ def stream_incidents_per_year(spark: SparkSession, tables_dir: str, workdir: str
     """Dated incidents per year, each incident counted once at its latest version."""
     root = _workdir(spark, workdir, "stream-per-year")
     stream = with_event_fields(incident_table_stream(spark, tables_dir, max_files_per_trigger))
-    contribution = F.when(is_dated(), F.to_json(F.struct("year")))
-    counts = _counting_stream(stream, contribution, "year int", ["year"], {"incidents": F.lit(1)}, root)
+    counts = _counting_stream(stream, is_dated(), {"year": F.col("year")}, ["year"], {"incidents": F.lit(1)}, root)
     return with_share(counts).orderBy("year")
 
 
@@ -100,8 +91,7 @@ def stream_category_mix_by_month(spark: SparkSession, tables_dir: str, workdir:
     root = _workdir(spark, workdir, "stream-category-mix")
     stream = with_event_fields(incident_table_stream(spark, tables_dir, max_files_per_trigger))
     stream = with_offence_categories(stream, t.offence_categories(), short="category", long=None)
-    contribution = F.when(is_dated(), F.to_json(F.struct("month", "category")))
-    counts = _counting_stream(stream, contribution, "month int, category string", ["month", "category"],
+    counts = _counting_stream(stream, is_dated(), {"month": F.col("month"), "category": F.col("category")}, ["month", "category"],
                               {"incidents": F.lit(1)}, root)
     out = with_share(counts, within=["month"])
     return out.select("month", month_name("month").alias("month_name"), "category", "incidents", "share")
@@ -112,10 +102,9 @@ def stream_area_daily_counts(spark: SparkSession, tables_dir: str, workdir: str
     """Incidents and arrests per (area, event day) of the dated current rows, late reports included."""
     root = _workdir(spark, workdir, "stream-area-daily")
     stream = with_event_fields(incident_table_stream(spark, tables_dir, max_files_per_trigger))
-    contribution = F.when(is_dated(), F.to_json(F.struct(
-        "area", F.to_date("event_time").alias("day"), F.col("arrest").cast("int").alias("arrest"))))
+    columns = {"area": F.col("area"), "day": F.to_date("event_time"), "arrest": F.col("arrest").cast("int")}
     measures = {"incidents": F.lit(1), "arrests": F.col("arrest")}
-    return _counting_stream(stream, contribution, "area int, day date, arrest int", ["area", "day"],
+    return _counting_stream(stream, is_dated(), columns, ["area", "day"],
                             measures, root).select("area", "day", "incidents", "arrests")
 
 
@@ -128,8 +117,7 @@ def stream_domestic_split_all_areas(spark: SparkSession, tables_dir: str, workdi
     """
     root = _workdir(spark, workdir, "stream-domestic")
     stream = incident_table_stream(spark, tables_dir, max_files_per_trigger)
-    contribution = F.to_json(F.struct("area", "domestic"))
-    counts = _counting_stream(stream, contribution, "area int, domestic boolean", ["area", "domestic"],
+    counts = _counting_stream(stream, F.lit(True), {"area": F.col("area"), "domestic": F.col("domestic")}, ["area", "domestic"],
                               {"incidents": F.lit(1)}, root)
     return with_share(counts, within=["area"])
 
@@ -144,8 +132,7 @@ def stream_theft_mix_all_areas(spark: SparkSession, tables_dir: str, workdir: st
     t = Tables(spark, tables_dir)
     root = _workdir(spark, workdir, "stream-theft-mix")
     stream = with_theft_tier(incident_table_stream(spark, tables_dir, max_files_per_trigger), t.theft_tiers())
-    contribution = F.when(F.col("primary_type") == "THEFT", F.to_json(F.struct("area", "tier")))
-    counts = _counting_stream(stream, contribution, "area int, tier string", ["area", "tier"],
+    counts = _counting_stream(stream, F.col("primary_type") == "THEFT", {"area": F.col("area"), "tier": F.col("tier")}, ["area", "tier"],
                               {"incidents": F.lit(1)}, root)
     return with_share(counts, within=["area"])
 
@@ -157,9 +144,8 @@ def stream_location_trend_all_areas(spark: SparkSession, tables_dir: str, workdi
     root = _workdir(spark, workdir, "stream-location-trend")
     stream = with_event_fields(incident_table_stream(spark, tables_dir, max_files_per_trigger))
     stream = with_location_category(stream, t.location_categories())
-    contribution = F.when(is_dated(), F.to_json(F.struct("area", "location_category", "year")))
     keys = ["area", "location_category", "year"]
-    counts = _counting_stream(stream, contribution, "area int, location_category string, year int", keys,
+    counts = _counting_stream(stream, is_dated(), {k: F.col(k) for k in keys}, keys,
                               {"incidents": F.lit(1)}, root)
     return with_share(counts, within=["area", "location_category"])
 
@@ -170,9 +156,8 @@ def stream_theft_rate_panel(spark: SparkSession, tables_dir: str, workdir: str |
     t = Tables(spark, tables_dir)
     root = _workdir(spark, workdir, "stream-theft-panel")
     stream = with_theft_tier(incident_table_stream(spark, tables_dir, max_files_per_trigger), t.theft_tiers())
-    contribution = F.when((F.col("tier") == HIGH_TIER) & F.col("area").isNotNull(),
-                          F.to_json(F.struct("area", "source_year")))
-    area_years = _counting_stream(stream, contribution, "area int, source_year int", ["area", "source_year"],
+    counts = (F.col("tier") == HIGH_TIER) & F.col("area").isNotNull()
+    area_years = _counting_stream(stream, counts, {"area": F.col("area"), "source_year": F.col("source_year")}, ["area", "source_year"],
                                   {"incidents": F.lit(1)}, root)
     periods = profile_periods(typed_profile(t.area_profiles()))
     return rate_panel(roll_up_periods(area_years), periods)
@@ -180,26 +165,14 @@ def stream_theft_rate_panel(spark: SparkSession, tables_dir: str, workdir: str |
 
 def stream_quarantine_reports(spark: SparkSession, tables_dir: str, workdir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Route streamed rows dated analyses cannot use to a quarantine log; dated rows to their own log.
+    """Route streamed rows that dated analyses cannot use to a quarantine, the others on with all their columns.
 
-    Each micro-batch is merged per incident, classified and written to
-    ``batch=<id>/outcome=quarantine`` and ``batch=<id>/outcome=dated``.  The
-    quarantine is every incident whose latest version, over all batches,
-    landed in the quarantine.
+    Both are written as partitions of ``outcome`` under ``workdir/routed``,
+    each incident at its latest version.
     """
     root = _workdir(spark, workdir, "stream-quarantine")
-    log = f"{root}/log"
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        rows = classify_rows(latest_versions(batch.select(*INCIDENT_COLUMNS)))
-        rows = rows.withColumn("outcome", F.when(F.col("reason").isNull(), "dated").otherwise("quarantine"))
-        (rows.select("incident_id", "updated_on", "date_text", "reason", "outcome")
-             .write.mode("overwrite").partitionBy("outcome").parquet(f"{log}/batch={batch_id}"))
-
-    run_available(incident_table_stream(spark, tables_dir, max_files_per_trigger), route, f"{root}/checkpoint")
-    routed = spark.read.option("basePath", log).parquet(log)
-    current = latest_versions(routed.select("incident_id", "updated_on", "date_text", "reason"))
-    return current.filter(F.col("reason").isNotNull())
+    current = latest_logged(incident_table_stream(spark, tables_dir, max_files_per_trigger), root)
+    return write_outcomes(current, f"{root}/routed")
 
 
 # ---------------------------------------------------------------- the same results stated in SQL (DuckDB)

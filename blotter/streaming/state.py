@@ -1,72 +1,35 @@
-"""Streaming state helpers: latest per-incident contributions and per-batch snapshots."""
+"""Streaming helpers: a log of what each micro-batch brought, and running a stream to its end."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
-from blotter.functions.time import epoch_micros
+from blotter.operators.versions import latest_versions
+from blotter.sources.curated import read_written
 
 
-def version_micros(col: str = "updated_on") -> F.Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, free of any time zone."""
-    return epoch_micros(col)
-
-
-def latest_contributions(stream: DataFrame, contribution: F.Column) -> DataFrame:
-    """Per incident, the group its latest version counts in (``contribution``, null when it does not count).
-
-    A streaming aggregation keyed by ``incident_id``: the state store keeps
-    one ``max_by`` buffer per incident, so an older version arriving late
-    never wins, copies change nothing, and the partial aggregation step
-    collapses bursts of one incident before the shuffle.
-    """
-    rows = stream.select("incident_id", version_micros().alias("version"),
-                         contribution.alias("contribution"))
-    return rows.groupBy("incident_id").agg(F.max_by("contribution", "version").alias("contribution"))
-
-
-class SnapshotTable:
-    """Small aggregate kept as one Parquet snapshot per micro-batch id under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write the snapshot of one batch; a replayed batch overwrites it with the same rows."""
-        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
-
-    def latest(self) -> DataFrame:
-        try:
-            ids = self.spark.read.parquet(self.root).select("batch").distinct()
-        except Exception:  # nothing written yet
-            return self.spark.createDataFrame([], self.schema)
-        last = ids.agg(F.max("batch").alias("b")).first()["b"]
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={last}")
+def run_available(stream_df: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Run a stream over everything available now, then stop (restartable from ``checkpoint``)."""
+    query = (stream_df.writeStream.foreachBatch(process)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-def count_snapshot(snapshots: SnapshotTable, keys: list[str], measures: dict[str, F.Column],
-                   parse: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: aggregate the full per-incident state into a snapshot.
+def latest_logged(stream: DataFrame, workdir: str) -> DataFrame:
+    """Run the stream and return the latest version of every incident it ever brought.
 
-    ``parse`` turns the ``contribution`` JSON into key columns; ``measures``
-    are summed per key over the incidents that count.
+    Every micro-batch is merged per incident and written under its batch id,
+    so a trigger costs the size of its batch and a replayed batch rewrites the
+    same rows.  ``stream`` has ``incident_id``, ``updated_on`` and the narrow
+    typed columns that the result needs.
     """
-    def process(state: DataFrame, batch_id: int) -> None:
-        counted = parse(state.filter(F.col("contribution").isNotNull()))
-        out = counted.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(n) for n, m in measures.items()])
-        snapshots.write(out, batch_id)
-    return process
+    log, schema = f"{workdir}/log", T.StructType(stream.schema.fields)
 
+    def record(batch: DataFrame, batch_id: int) -> None:
+        latest_versions(batch).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
-def run_available(stream_df: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-                  output_mode: str = "append") -> None:
-    """Run a stream over everything available now, then stop (restartable from ``checkpoint``)."""
-    query = (stream_df.writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint).outputMode(output_mode)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_available(stream, record, f"{workdir}/checkpoint")
+    return latest_versions(read_written(stream.sparkSession, log, schema))

@@ -323,23 +323,26 @@ def test_map_cells_cover_located_rows(spark, small):
     assert total == spatial.located_points(Tables(spark, small)).count()
 
 
-def test_compaction_keeps_the_table(spark, small, tmp_path):
+def test_deliveries_in_any_order_give_the_current_rows(spark, small, tmp_path):
     feed = Tables(spark, small).incidents()
-    cut1 = F.lit("2010-01-01 00:00:00").cast("timestamp_ntz")
-    cut2 = F.lit("2018-01-01 00:00:00").cast("timestamp_ntz")
+    cut = F.lit("2012-01-01 00:00:00").cast("timestamp_ntz")
     store = IncidentStore(spark, str(tmp_path / "store"))
-    store.apply(feed.filter(F.col("updated_on") < cut1), "a")
-    store.apply(feed.filter((F.col("updated_on") >= cut1) & (F.col("updated_on") < cut2)), "b")
-    assert store.generation() == 1
-    assert store.compact() == 2
-    assert sorted(r.delivery for r in store.deliveries().collect()) == ["base-000001"]
-    store.apply(feed.filter(F.col("updated_on") >= cut2), "c")
-    store.apply(feed.filter(F.col("updated_on") < cut1), "a-again")  # an old delivery arriving late
-    assert sorted(rows(store.current())) == sorted(rows(current_rows(feed)))
-    assert store.compact() == 3
+    assert store.current().count() == 0
+    store.apply(feed.filter(F.col("updated_on") >= cut), "b")
+    store.apply(feed.filter(F.col("updated_on") < cut), "a")  # an old delivery arriving late
     assert sorted(rows(store.current())) == sorted(rows(current_rows(feed)))
 
 
+def test_an_unreadable_delivery_is_an_error(spark, small, tmp_path):
+    store = IncidentStore(spark, str(tmp_path / "store"))
+    store.apply(Tables(spark, small).incidents(), "a")
+    broken = tmp_path / "store" / "delivery=b"
+    broken.mkdir()
+    (broken / "part-0.parquet").write_text("corrupted on purpose for this test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        store.current().count()
+
+
 def test_two_stage_top_k_matches_a_single_ranking(spark):
     from pyspark.sql import Window
 
@@ -380,17 +383,28 @@ def test_saved_forest_scores_like_the_fitted_one(spark, small, tmp_path):
     assert saved.filter(F.col("probability").isNull()).count() == 0
 
 
-def test_interrupted_compaction_keeps_the_live_generation(spark, small, tmp_path):
-    from blotter.operators.versions import latest_versions
-    feed = Tables(spark, small).incidents()
-    cut = F.lit("2012-01-01 00:00:00").cast("timestamp_ntz")
-    store = IncidentStore(spark, str(tmp_path / "store"))
-    store.apply(feed.filter(F.col("updated_on") < cut), "a")
-    store.apply(feed.filter(F.col("updated_on") >= cut), "b")
-    # A compaction stopped after writing the next generation's base but before its marker.
-    partial = latest_versions(feed.filter(F.col("updated_on") < cut).select(*INCIDENT_COLUMNS))
-    partial.write.parquet(store.delivery_path("base-000001", 2))
-    assert store.generation() == 1
-    assert sorted(rows(store.current())) == sorted(rows(current_rows(feed)))
-    assert store.compact() == 2  # rerunning the compaction rewrites the base and commits it
-    assert sorted(rows(store.current())) == sorted(rows(current_rows(feed)))
+def test_forest_ranks_about_as_well_as_category_rates(spark, medium):
+    features = classify.staged_feature_rows(Tables(spark, medium))
+    forest = roc_auc(classify.score(classify.fit_forest(features), features.filter("NOT is_train")))
+    assert forest >= roc_auc(classify.baseline_scores(features)) - 0.02
+
+
+def test_clean_feed_has_an_empty_quarantine(spark, small, tmp_path):
+    clean = dated_rows(Tables(spark, small).incidents(), ["incident_id"]).select("incident_id")
+    feed = Tables(spark, small).incidents().join(clean, "incident_id").select(*INCIDENT_COLUMNS)
+    feed = current_rows(feed)
+    assert curation.write_outcomes(feed, str(tmp_path / "routed")).count() == 0
+    assert spark.read.parquet(str(tmp_path / "routed")).count() == feed.count()
+
+
+def test_public_export_survives_the_import(spark, tmp_path):
+    # Made up in the form of a public export: American times, doubled quotes, commas, columns in another order.
+    (tmp_path / "export.csv").write_text(
+        "Case Number,ID,Date,Block,Primary Type,Description,Location Description,Arrest,Domestic,District,"
+        "Community Area,Year,Latitude,Longitude,Updated On,Ward\n"
+        'AB1,7,01/02/2018 03:04:05 PM,"1 X, ST",THEFT,"OVER ""500"", X",STREET,true,false,1,25,2018,41.5,-87.5,02/10/2018 03:50:01 PM,9\n'
+        "AB1,7,01/02/2018 03:04:05 PM,1 X ST,THEFT,OLD,STREET,false,false,1,25,2018,41.5,-87.5,02/09/2018 03:50:01 PM,9\n")
+    row = curation.import_incident_csv(spark, str(tmp_path / "export.csv")).collect()
+    assert len(row) == 1
+    assert (row[0].description, row[0].block, row[0].arrest, str(row[0].updated_on)) == (
+        'OVER "500", X', "1 X, ST", True, "2018-02-10 15:50:01")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from blotter.plans import curation, distributions, rates
 from blotter.streaming import jobs
-from blotter.streaming.state import SnapshotTable, count_snapshot
 
 CHUNKS = 4
 
@@ -83,13 +82,23 @@ def test_area_daily_counts(spark, small, feed_dir, tmp_path):
     assert_same_rows(got, expected)
 
 
-def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
-    snapshots = SnapshotTable(spark, str(tmp_path / "snap"), "year int, incidents bigint")
-    fold = count_snapshot(snapshots, ["year"], {"incidents": F.lit(1)},
-                          lambda d: d.withColumn("year", F.col("contribution").cast("int")))
-    state0 = spark.createDataFrame([(1, "2001"), (2, "2002"), (3, None)], "incident_id long, contribution string")
-    state1 = spark.createDataFrame([(1, "2001"), (2, "2003"), (3, "2003")], "incident_id long, contribution string")
-    fold(state0, 0)
-    fold(state1, 1)
-    fold(state1, 1)  # the same micro-batch replayed after a failure
-    assert sorted(rows(snapshots.latest())) == [(2001, 1), (2003, 2)]
+def test_revision_can_remove_the_last_counted_incident(spark, small, tmp_path):
+    import datetime
+
+    import pyarrow.parquet as pq
+    from blotter.sources.tables import INCIDENT_SCHEMA
+    folder, work = tmp_path / "feed", str(tmp_path / "w")
+    folder.mkdir()
+    shutil.copy(f"{small}/theft_tiers.parquet", folder)
+
+    def publish(day: int, offence: str) -> None:  # one made-up incident, revised later
+        row = {f.name: None for f in INCIDENT_SCHEMA} | {
+            "incident_id": 1, "primary_type": offence, "area": 25, "updated_on": datetime.datetime(2024, 1, day)}
+        table = spark.createDataFrame([tuple(row.values())], INCIDENT_SCHEMA).toArrow()
+        pq.write_table(table, folder / f"incident_reports_{day}.parquet")
+
+    publish(1, "THEFT")
+    assert [r.incidents for r in jobs.stream_theft_mix_all_areas(spark, str(folder), workdir=work).collect()] == [1]
+    assert [r.incidents for r in jobs.stream_theft_mix_all_areas(spark, str(folder), workdir=work).collect()] == [1]
+    publish(2, "ASSAULT")
+    assert jobs.stream_theft_mix_all_areas(spark, str(folder), workdir=work).count() == 0
