@@ -96,17 +96,24 @@ def sketch(documents: DataFrame, size: int, carry: Sequence[str]) -> DataFrame:
     return with_text_columns(documents, SKETCH, compute, carry)
 
 
-def estimated_similarity(left: Column, right: Column) -> Column:
-    """Similarity from two signatures: the share of equal minima, less what chance makes equal."""
-    words = RANGES // 64
-    equal, used = F.lit(0), F.lit(0)
-    for w in range(words):
-        planes = [(left[bit * words + w], right[bit * words + w]) for bit in range(LOW_BITS)]
-        differing = reduce(Column.bitwiseOR, [a.bitwiseXOR(b) for a, b in planes])
-        filled = reduce(Column.bitwiseOR, [a.bitwiseOR(b) for a, b in planes])
-        equal = equal + F.bit_count(filled.bitwiseAND(F.bitwise_not(differing)))
-        used = used + F.bit_count(filled)
-    return (equal / used - CHANCE) / (1 - CHANCE)
+def estimated_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Similarity of set pairs from their signatures: the share of equal minima, less what chance makes equal."""
+    a, b = (side.view(np.uint64).reshape(-1, LOW_BITS, RANGES // 64) for side in (left, right))
+    differing = np.bitwise_count(np.bitwise_or.reduce(a ^ b, axis=1)).sum(axis=1)
+    filled = np.bitwise_count(np.bitwise_or.reduce(a | b, axis=1)).sum(axis=1)
+    return (1 - differing / filled - CHANCE) / (1 - CHANCE)
+
+
+def keep_alike(pairs: DataFrame, least: float) -> DataFrame:
+    """``left_id`` and ``right_id`` of those pairs of sets whose signatures suggest a similarity of ``least``."""
+
+    def run(batches):
+        for batch in batches:
+            left, right = (batch.column(f"{side}_signature").flatten().to_numpy() for side in ("left", "right"))
+            yield batch.select(["left_id", "right_id"]).filter(pa.array(estimated_similarity(left, right) >= least))
+
+    return (pairs.select("left_id", "right_id", "left_signature", "right_signature")
+            .mapInArrow(run, "left_id long, right_id long"))
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -163,9 +170,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def link_representatives(sets: DataFrame, documents: DataFrame, size: int, similarity: float) -> DataFrame:
     """Components among distinct sets (``doc_id``, ``n_shingles``, ``signature``, ``bands``)."""
-    slack = 4 * (similarity * (1 - similarity) / RANGES) ** 0.5 / (1 - CHANCE)  # four standard errors
-    alike = ((F.least("left_n", "right_n") >= similarity * F.greatest("left_n", "right_n"))
-             & (estimated_similarity(F.col("left_signature"), F.col("right_signature")) >= similarity - slack))
+    least = similarity - 4 * (similarity * (1 - similarity) / RANGES) ** 0.5 / (1 - CHANCE)  # four standard errors
+    near_size = F.least("left_n", "right_n") >= similarity * F.greatest("left_n", "right_n")
 
     def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
         return rows.select(F.col("doc_id").alias(f"{name}_id"), F.col("n_shingles").alias(f"{name}_n"),
@@ -179,8 +185,8 @@ def link_representatives(sets: DataFrame, documents: DataFrame, size: int, simil
             .agg(F.max_by("doc_id", F.struct("reach", -F.col("doc_id"))).alias("hub")))
     stars = (members.join(hubs, "band").filter("doc_id != hub")
              .select(F.col("doc_id").alias("left_id"), F.col("hub").alias("right_id")).distinct())
-    stars = materialize(stars.join(side(sets, "left"), "left_id").join(side(sets, "right"), "right_id")
-                        .filter(alike).select("left_id", "right_id"), "candidate-pairs")
+    stars = materialize(keep_alike(stars.join(side(sets, "left"), "left_id").join(side(sets, "right"), "right_id")
+                                   .filter(near_size), least), "candidate-pairs")
     # One shuffle brings together the texts that any pair can need.
     texts = materialize(documents.select("doc_id", "text").join(members.select("doc_id").distinct().hint("merge"), "doc_id")
                         .dropDuplicates(["doc_id"]), "paired-texts")
@@ -200,11 +206,11 @@ def link_representatives(sets: DataFrame, documents: DataFrame, size: int, simil
     right = side(rows.withColumn("outside", outside), "right", "band", "component", "outside", "bands")
     # A pair that shares several bands is taken from one of them.
     once = F.array_min(F.array_intersect("left_bands", "right_bands")) == F.col("left_band")
-    apart_pairs = (left.join(right, (F.col("left_band") == F.col("right_band"))
-                             & (F.col("left_component") != F.col("right_component"))
-                             & (~F.col("right_outside") | (F.col("left_id") > F.col("right_id"))) & alike & once)
-                   .select("left_id", "right_id").distinct().join(stars, ["left_id", "right_id"], "left_anti"))
-    more = materialize(apart_pairs, "candidate-pairs")
+    apart_pairs = left.join(right, (F.col("left_band") == F.col("right_band"))
+                            & (F.col("left_component") != F.col("right_component"))
+                            & (~F.col("right_outside") | (F.col("left_id") > F.col("right_id"))) & near_size & once)
+    more = materialize(keep_alike(apart_pairs, least).distinct().join(stars, ["left_id", "right_id"], "left_anti"),
+                       "candidate-pairs")
     if more.isEmpty():
         return components
     return connected_components(links.union(confirm(more, texts, size, similarity)))
