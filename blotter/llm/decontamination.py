@@ -1,9 +1,10 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
-Test items are cut into passages of at most 64 words.  Of each passage's word
-n-grams, those rarest in the collection are seeds.  Wherever a document holds a
-seed, the text around it is aligned with the passage word by word, so that
-copies with changed, added or missing words are found as well.
+Test items are cut into passages of at most 64 words.  All word n-grams of a
+passage are seeds, common ones too: a partial copy may hold no others.
+Wherever a document holds a seed, the text around it is aligned with the
+passage word by word, so that copies with changed, added or missing words are
+found as well.
 """
 
 from __future__ import annotations
@@ -74,9 +75,6 @@ class SeedIndex:
         row = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
         return np.repeat(at, count), row
 
-    def keep(self, rows: np.ndarray) -> SeedIndex:
-        return SeedIndex(self.item, self.words, self.length, self.seed[rows], self.passage[rows], self.offset[rows])
-
 
 def build_index(item_ids: Sequence[int], texts: pa.Array, least_words: int) -> SeedIndex:
     """Cut items into half-overlapping passages and list all their n-grams."""
@@ -100,37 +98,6 @@ def build_index(item_ids: Sequence[int], texts: pa.Array, least_words: int) -> S
                      np.concatenate(grams) if grams else np.zeros(0, np.uint64), passage, offset)
 
 
-def keep_rare(index: SeedIndex, documents: DataFrame, share: float) -> SeedIndex:
-    """Of each passage's n-grams that the collection holds at all, keep the ``share`` that is rarest in it."""
-    shared = documents.sparkSession.sparkContext.broadcast(index)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        distinct = np.unique(known.seed)
-        total = np.zeros(len(distinct), np.int64)
-        for part in slices(batches):
-            grams = seeds_of(plain_words(part.column("text"))[0])
-            grams = grams[known.maybe[grams >> np.uint64(44)]]
-            at = np.minimum(np.searchsorted(distinct, grams), max(len(distinct) - 1, 0))
-            total += np.bincount(at[distinct[at] == grams], minlength=len(distinct))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(distinct[used].view(np.int64)), pa.array(total[used])], ["seed", "n"])
-
-    if not len(index.seed):
-        return index
-    found = (documents.select("text").mapInArrow(run, "seed long, n long")
-             .groupBy("seed").agg(F.sum("n").alias("n")).toArrow())
-    seed = found["seed"].to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(seed)
-    at = np.minimum(np.searchsorted(seed[order], index.seed), max(len(seed) - 1, 0))
-    count = np.where(seed[order][at] == index.seed, found["n"].to_numpy()[order][at], 0) if len(seed) else index.offset * 0
-    by_rarity = np.lexsort((index.offset, count, index.passage))
-    by_rarity = by_rarity[count[by_rarity] > 0]
-    grams = np.bincount(index.passage[by_rarity], minlength=len(index.item))
-    rank = np.arange(len(by_rarity)) - np.repeat(np.cumsum(grams) - grams, grams)
-    return index.keep(by_rarity[rank < np.ceil(share * grams)[index.passage[by_rarity]]])
-
-
 def align(passages: np.ndarray, windows: np.ndarray, miss: float = 0.5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Best local alignment score of each row pair, and the places in both where it ends.
 
@@ -187,7 +154,7 @@ def find_matches(index: SeedIndex, texts: pa.Array, least_score: float) -> list[
 
 
 def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, least_score: float = 0.4,
-                           rare_share: float = 0.5, least_words: int = 8, block_bytes: int = 16 << 20,
+                           least_words: int = 8, block_bytes: int = 16 << 20,
                            carry: Sequence[str] | None = None) -> DataFrame:
     """Add ``matches``: the benchmark items (``item_id``, ``text``) that a document's whole text contains.
 
@@ -207,8 +174,7 @@ def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, least_sco
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().combine_chunks()
         texts = rows["text"].chunk(0) if len(rows) else pa.array([], pa.string())
-        index = keep_rare(build_index(rows["item_id"].to_pylist(), texts, least_words), documents, rare_share)
-        shared = spark.sparkContext.broadcast(index)
+        shared = spark.sparkContext.broadcast(build_index(rows["item_id"].to_pylist(), texts, least_words))
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()),
                                    ("first_word", pa.int32()), ("last_word", pa.int32())]))
         added.append(f"_matches_{block}")

@@ -144,6 +144,14 @@ def test_edited_benchmark_copies_are_found(spark, documents, nothing):
     assert decontamination.with_benchmark_matches(nothing, benchmark.limit(0)).count() == 0
 
 
+def test_a_partial_copy_is_found_beside_a_whole_one(spark):
+    words = [f"w{i}" for i in range(40)]
+    copies = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:20]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = decontamination.with_benchmark_matches(copies, benchmark).select("doc_id", F.inline("matches")).collect()
+    assert {(r.doc_id, r.item_id, r.score) for r in found} == {(1, 7, 1.0), (2, 7, 0.5)}
+
+
 def test_near_duplicate_groups_match_all_pairs(spark, documents, nothing):
     rng = random.Random(9)
     vocabulary = [f"w{i}" for i in range(500)]
