@@ -3,8 +3,8 @@
 A document is the set of its word shingles.  Minima under 96 hash functions
 form 24 bands of four that find candidates.  Minima of 1,024 ranges of one more
 hash are cut to a few low bits and packed into a signature, which estimates the
-similarity of a candidate pair by counting bits.  What passes is confirmed on
-the full sets, so a link is exact; a pair at similarity 0.8 shares no band in
+similarity of a candidate pair by counting bits.  What passes, and every pair of
+small sets, is confirmed on the full sets, so a link is exact; a pair at similarity 0.8 shares no band in
 about three of a million cases.
 
 Large groups of copies are not compared pair by pair: equal sets are folded
@@ -33,6 +33,8 @@ HASHES = BANDS * ROWS
 #: Ranges of the signature, and the bits kept of each range's minimum; the value 0 marks an empty range.
 RANGES, LOW_BITS = 1024, 4
 CHANCE = 1 / (2 ** LOW_BITS - 1)
+#: Pairs that fill fewer ranges than this are not estimated: one shared range would count too much.
+LEAST_FILLED = 64
 #: Odd multipliers and offsets of the hash functions.
 _SEEDS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 MULTIPLIERS, OFFSETS = _SEEDS[:HASHES, None] | np.uint64(1), _SEEDS[HASHES:, None]
@@ -96,12 +98,16 @@ def sketch(documents: DataFrame, size: int, carry: Sequence[str]) -> DataFrame:
     return with_text_columns(documents, SKETCH, compute, carry)
 
 
-def estimated_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Similarity of set pairs from their signatures: the share of equal minima, less what chance makes equal."""
+def may_be_alike(left: np.ndarray, right: np.ndarray, least: float) -> np.ndarray:
+    """Whether set pairs can be as similar as ``least``, from their signatures.
+
+    The estimate is the share of equal minima, less what chance makes equal.
+    Pairs of small sets always pass.
+    """
     a, b = (side.view(np.uint64).reshape(-1, LOW_BITS, RANGES // 64) for side in (left, right))
     differing = np.bitwise_count(np.bitwise_or.reduce(a ^ b, axis=1)).sum(axis=1)
     filled = np.bitwise_count(np.bitwise_or.reduce(a | b, axis=1)).sum(axis=1)
-    return (1 - differing / filled - CHANCE) / (1 - CHANCE)
+    return (filled < LEAST_FILLED) | ((1 - differing / filled - CHANCE) / (1 - CHANCE) >= least)
 
 
 def keep_alike(pairs: DataFrame, least: float) -> DataFrame:
@@ -110,7 +116,7 @@ def keep_alike(pairs: DataFrame, least: float) -> DataFrame:
     def run(batches):
         for batch in batches:
             left, right = (batch.column(f"{side}_signature").flatten().to_numpy() for side in ("left", "right"))
-            yield batch.select(["left_id", "right_id"]).filter(pa.array(estimated_similarity(left, right) >= least))
+            yield batch.select(["left_id", "right_id"]).filter(pa.array(may_be_alike(left, right, least)))
 
     return (pairs.select("left_id", "right_id", "left_signature", "right_signature")
             .mapInArrow(run, "left_id long, right_id long"))

@@ -181,6 +181,13 @@ def test_near_duplicate_groups_match_all_pairs(spark, documents, nothing):
     assert near_duplicates.group_near_duplicates(nothing).count() == 0
 
 
+def test_short_texts_with_a_word_added_are_linked(spark):
+    texts = [[f"w{i}x{k}" for k in range(6)] for i in range(1500)]
+    rows = [(2 * i + more, " ".join(words[:5 + more])) for i, words in enumerate(texts) for more in (0, 1)]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_size=2)
+    assert found.filter("kept").count() == 1500
+
+
 def test_importance_sample_prefers_the_target(spark, documents, nothing):
     rng = random.Random(4)
     rows = [(i, sentence(rng, ENGLISH, 80) if i % 3 else " ".join("".join(rng.choices("#$%QXZ", k=6)) for _ in range(80)))
