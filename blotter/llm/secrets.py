@@ -22,6 +22,8 @@ from blotter.session import materialize
 
 #: 16 characters or more of keys, hashes and encoded data, with a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/=.-]*[0-9])[A-Za-z0-9_+/=.-]{16,}"
+#: What counts as a word of the context, and how many characters on either side are looked at.
+CONTEXT_WORD, AROUND = r"\p{L}[\p{L}\p{N}_-]*|[:=]+", 80
 #: Places where a letter meets a digit, a lower-case letter an upper-case one, a vowel a consonant.
 TRANSITIONS = {
     "letter_digit": r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])",
@@ -33,21 +35,33 @@ CONTEXT = ["before_2", "before_1", "after_1", "folder"]
 
 
 def find_candidates(texts: DataFrame, text: str = "text") -> DataFrame:
-    """One row for each candidate: the other columns, its line and word number, and the words around it."""
-    others = [c for c in texts.columns if c not in (text, "line", "word", "candidate", "before_2", "before_1", "after_1")]
+    """One row for each candidate: the other columns, its line, word and place in the word, and what stands around it."""
+    made = (text, "line", "word", "place", "candidate", "before_2", "before_1", "after_1")
+    others = [c for c in texts.columns if c not in made]
     lines = (texts.select(*others, F.posexplode(F.split(F.col(text), "\n", -1)).alias("line", "_line"))
              .filter(F.col("_line").rlike(CANDIDATE)).withColumn("_words", F.split("_line", r"[\x20\x09-\x0D]+")))
 
-    def near(place: Column, step: int) -> Column:
-        word = F.when(place + step >= 0, F.get("_words", place + step))
-        return F.coalesce(F.regexp_replace(F.lower(word), r"^[^\p{L}=:]+|[^\p{L}=:]+$", ""), F.lit(""))
+    def near(step: int) -> Column:
+        place = F.col("word") + step
+        return F.coalesce(F.when(place >= 0, F.get("_words", place)), F.lit(""))
 
     found = F.filter(F.transform("_words", lambda w, i: F.struct(i.alias("word"), w.alias("_word"))),
                      lambda s: s["_word"].rlike(CANDIDATE))
-    at = F.col("word")
-    return (lines.select(*others, "line", "_words", F.inline(found))
-            .select(*others, "line", "word", F.regexp_extract("_word", CANDIDATE, 0).alias("candidate"),
-                    near(at, -2).alias("before_2"), near(at, -1).alias("before_1"), near(at, 1).alias("after_1")))
+    before = F.concat_ws(" ", F.right(near(-2), F.lit(AROUND)), F.right(near(-1), F.lit(AROUND)), F.lit(""))
+    gaps = F.split("_word", CANDIDATE, -1)
+    pieces = (lines.select(*others, "line", "_words", F.inline(found))
+              .select(*others, "line", "word", before.alias("_before"), F.left(near(1), F.lit(AROUND)).alias("_after"),
+                      F.regexp_extract_all("_word", F.lit(CANDIDATE), F.lit(0)).alias("_found"),
+                      gaps.alias("_left"), F.slice(gaps, 2, F.size(gaps)).alias("_right"))
+              .select(*others, "line", "word", "_before", "_after",
+                      F.posexplode(F.arrays_zip("_found", "_left", "_right")).alias("place", "_piece"))
+              .filter("_piece._found IS NOT NULL"))
+    left = F.regexp_extract_all(F.lower(F.right(F.concat("_before", "_piece._left"), F.lit(AROUND))), F.lit(CONTEXT_WORD), F.lit(0))
+    right = F.lower(F.left(F.concat_ws(" ", "_piece._right", "_after"), F.lit(AROUND)))
+    return pieces.select(*others, "line", "word", "place", F.col("_piece._found").alias("candidate"),
+                         F.coalesce(F.try_element_at(left, F.lit(-2)), F.lit("")).alias("before_2"),
+                         F.coalesce(F.try_element_at(left, F.lit(-1)), F.lit("")).alias("before_1"),
+                         F.regexp_extract(right, CONTEXT_WORD, 0).alias("after_1"))
 
 
 def with_features(candidates: DataFrame, dictionary: list[str], path: str) -> DataFrame:
@@ -95,14 +109,13 @@ def fit(findings: DataFrame, sample: int = 20_000, dictionary_size: int = 300, t
 
 
 def scan(documents: DataFrame, model: SecretModel, path: str = "source", key: str = "doc_id") -> DataFrame:
-    """Every candidate in every whole text: ``key``, ``line``, ``word``, ``candidate``, ``probability``, ``is_secret``.
+    """Every candidate in every whole text: ``key``, ``line``, ``word``, ``place``, ``candidate``, ``probability``, ``is_secret``.
 
-    Lines and words are numbered from 0; a word that holds two candidates
-    counts with its first.  Null and empty texts have none; a null path says
-    nothing.
+    Lines, words and the candidates of a word are numbered from 0.  Null and
+    empty texts have none; a null path says nothing.
     """
     found = find_candidates(documents.select(key, F.col(path).alias("path"), "text"))
     judged = model.forest.transform(with_features(found, model.dictionary, "path"))
     probability = vector_to_array("_probability")[1]
-    return judged.select(key, "line", "word", "candidate", probability.alias("probability"),
+    return judged.select(key, "line", "word", "place", "candidate", probability.alias("probability"),
                          (probability >= 0.5).alias("is_secret"))

@@ -116,6 +116,14 @@ def test_secrets_are_told_from_look_alikes(spark, documents):
     assert secrets.scan(documents, model).count() == 0
 
 
+def test_every_key_of_a_word_is_a_candidate(spark):
+    a, b, c = (hashlib.sha1(x).hexdigest() for x in (b"a", b"b", b"c"))  # made-up keys
+    texts = spark.createDataFrame([(f'see {{"api":"{a}","token":"{b}"}} now\n{a},{b},{c}',)], "text string")
+    found = {(r.line, r.word, r.place): (r.candidate, r.before_2, r.before_1) for r in secrets.find_candidates(texts).collect()}
+    assert found[0, 1, 0] == (a, "api", ":") and found[0, 1, 1] == (b, "token", ":")
+    assert [found[1, 0, k][0] for k in range(3)] == [a, b, c] and len(found) == 5
+
+
 def test_only_lines_common_to_a_site_go(spark, documents, nothing):
     rows = [(i, f"own {i}\n menu \n\nend", "a") for i in range(20)] + [(99, "menu\nx", "b"), (98, None, "a"), (97, "menu", None)]
     pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
