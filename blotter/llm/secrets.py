@@ -1,6 +1,7 @@
 """Secret scanning with false positives removed by a random forest.
 
-Anything long enough that mixes digits into other characters is a candidate.
+Anything long enough that mixes digits into other characters is a candidate, and
+so is any value assigned to a name such as password, token, secret or key.
 A forest trained on labelled findings then judges its length, how often it
 changes between kinds of characters, how much of it dictionary words cover,
 the words around it and the path it was found under.
@@ -22,6 +23,13 @@ from blotter.session import materialize
 
 #: 16 characters or more of keys, hashes and encoded data, with a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/=.-]*[0-9])[A-Za-z0-9_+/=.-]{16,}"
+#: Noncharacters, which no text holds: they enclose an assigned value and stand for its spaces and tabs.
+OPEN, CLOSE, BLANK, TAB = "\uFDD0\uFDD1\uFDD2\uFDD3"
+#: A telling name, a colon or equals sign, and the value: in quotes, or up to white space or the next assignment.
+ASSIGNED = (r"(?i)((?:passw|passphrase|pwd|token|secret|key|credential)[\w.-]{0,64}[\\\"'\]]*[\x20\t]*[:=]+>?[\x20\t]*)"
+            r"(?:(\\*[\"'`])(?!\2)([^\x0A-\x0D]+?)(?<!\\)\2"
+            r"|[\"'`]*([^\s\"'`,;&)}\]>]\S*?)(?=[\"'`\\)}\]>,;]*(?:\s|\z|[&,;][\"']*[\w.-]+[\"'\]]*[:=])))")
+FOUND = f"{OPEN}[^{CLOSE}]*{CLOSE}|{CANDIDATE}"
 #: What counts as a word of the context, and how many characters on either side are looked at.
 CONTEXT_WORD, AROUND = r"\p{L}[\p{L}\p{N}_-]*|[:=]+", 80
 #: Places where a letter meets a digit, a lower-case letter an upper-case one, a vowel a consonant.
@@ -34,31 +42,47 @@ NUMBERS = ["length", *TRANSITIONS, "dictionary_coverage"]
 CONTEXT = ["before_2", "before_1", "after_1", "folder"]
 
 
+def enclose_assigned(line: Column) -> Column:
+    """The line with assigned values enclosed, each without white space and so part of one word."""
+    marked = F.regexp_replace(line, ASSIGNED, f"$1$2{OPEN}$3$4{CLOSE}$2")
+    for blank, sign in ((r"\x20", BLANK), (r"\t", TAB)):
+        inside = rf"((?:{OPEN}|\G(?!^))[^{OPEN}{CLOSE}{blank}]*){blank}"
+        marked = F.regexp_replace(marked, inside, f"$1{sign}")
+    return F.when(line.rlike(ASSIGNED), marked).otherwise(line)
+
+
 def find_candidates(texts: DataFrame, text: str = "text") -> DataFrame:
-    """One row for each candidate: the other columns, its line, word and place in the word, and what stands around it."""
+    """One row for each candidate: the other columns, its line, word and place in the word, and what stands around it.
+
+    An assigned value counts as one word even if it holds spaces.  Keys inside
+    a longer assigned value are candidates too and share its place.
+    """
     made = (text, "line", "word", "place", "candidate", "before_2", "before_1", "after_1")
     others = [c for c in texts.columns if c not in made]
     lines = (texts.select(*others, F.posexplode(F.split(F.col(text), "\n", -1)).alias("line", "_line"))
-             .filter(F.col("_line").rlike(CANDIDATE)).withColumn("_words", F.split("_line", r"[\x20\x09-\x0D]+")))
+             .withColumn("_line", enclose_assigned(F.col("_line")))
+             .filter(F.col("_line").rlike(FOUND)).withColumn("_words", F.split("_line", r"[\x20\x09-\x0D]+")))
 
     def near(step: int) -> Column:
         place = F.col("word") + step
         return F.coalesce(F.when(place >= 0, F.get("_words", place)), F.lit(""))
 
     found = F.filter(F.transform("_words", lambda w, i: F.struct(i.alias("word"), w.alias("_word"))),
-                     lambda s: s["_word"].rlike(CANDIDATE))
+                     lambda s: s["_word"].rlike(FOUND))
     before = F.concat_ws(" ", F.right(near(-2), F.lit(AROUND)), F.right(near(-1), F.lit(AROUND)), F.lit(""))
-    gaps = F.split("_word", CANDIDATE, -1)
+    gaps = F.split("_word", FOUND, -1)
     pieces = (lines.select(*others, "line", "_words", F.inline(found))
               .select(*others, "line", "word", before.alias("_before"), F.left(near(1), F.lit(AROUND)).alias("_after"),
-                      F.regexp_extract_all("_word", F.lit(CANDIDATE), F.lit(0)).alias("_found"),
+                      F.regexp_extract_all("_word", F.lit(FOUND), F.lit(0)).alias("_found"),
                       gaps.alias("_left"), F.slice(gaps, 2, F.size(gaps)).alias("_right"))
               .select(*others, "line", "word", "_before", "_after",
                       F.posexplode(F.arrays_zip("_found", "_left", "_right")).alias("place", "_piece"))
               .filter("_piece._found IS NOT NULL"))
     left = F.regexp_extract_all(F.lower(F.right(F.concat("_before", "_piece._left"), F.lit(AROUND))), F.lit(CONTEXT_WORD), F.lit(0))
     right = F.lower(F.left(F.concat_ws(" ", "_piece._right", "_after"), F.lit(AROUND)))
-    return pieces.select(*others, "line", "word", "place", F.col("_piece._found").alias("candidate"),
+    whole = F.translate("_piece._found", BLANK + TAB + OPEN + CLOSE, " \t")
+    each = F.array_distinct(F.concat(F.array(whole), F.regexp_extract_all(whole, F.lit(CANDIDATE), F.lit(0))))
+    return pieces.select(*others, "line", "word", "place", F.explode(each).alias("candidate"),
                          F.coalesce(F.try_element_at(left, F.lit(-2)), F.lit("")).alias("before_2"),
                          F.coalesce(F.try_element_at(left, F.lit(-1)), F.lit("")).alias("before_1"),
                          F.regexp_extract(right, CONTEXT_WORD, 0).alias("after_1"))

@@ -124,6 +124,19 @@ def test_every_key_of_a_word_is_a_candidate(spark):
     assert [found[1, 0, k][0] for k in range(3)] == [a, b, c] and len(found) == 5
 
 
+def test_assigned_values_are_candidates_whatever_their_form(spark):
+    # Made-up passwords and keys.
+    lines = {"password: hunter2! ok": ["hunter2!"], 'the db_password = "correct horse\tbattery" x': ["correct horse\tbattery"],
+             "?token=ab@c&secret=x!y&page=2": ["ab@c", "x!y"], '{"apiKey":"QWERTYUIOPASDFGH","password":"","n":1}': ["QWERTYUIOPASDFGH"],
+             "key='see 0123456789abcdef0 there'": ["see 0123456789abcdef0 there", "0123456789abcdef0"],
+             r'"{\"token\":\"a b\"}"': ["a b"], "no password here, the key is lost": []}
+    texts = spark.createDataFrame([(line, line) for line in lines], "name string, text string")
+    found = {line: [] for line in lines}
+    for r in secrets.find_candidates(texts).orderBy("word", "place").collect():
+        found[r.name].append(r.candidate)
+    assert found == lines
+
+
 def test_only_lines_common_to_a_site_go(spark, documents, nothing):
     rows = [(i, f"own {i}\n menu \n\nend", "a") for i in range(20)] + [(99, "menu\nx", "b"), (98, None, "a"), (97, "menu", None)]
     pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
