@@ -147,6 +147,15 @@ def test_only_lines_common_to_a_site_go(spark, documents, nothing):
     assert line_dedup.drop_boilerplate_lines(nothing).count() == 0
 
 
+def test_long_lines_go_at_a_lower_share_of_pages(spark):
+    notice = "all rights to this text and its pictures are reserved by the town " * 6
+    rows = [(i, f"own {i}\nmenu\n{notice}" if i < 8 else f"own {i}", "a") for i in range(200)]
+    lean = texts_of(line_dedup.drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert sum(notice in text for text in lean.values()) == 1
+    assert {i: text.replace(f"\n{notice}", "") for i, text in lean.items()} == {
+        i: f"own {i}\nmenu" if i < 8 else f"own {i}" for i in range(200)}
+
+
 def test_edited_benchmark_copies_are_found(spark, documents, nothing):
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(3000)]
