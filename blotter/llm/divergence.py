@@ -4,11 +4,13 @@ Natural text of a language uses character classes and very common words in
 stable proportions.  Reference histograms of both are gathered per language
 over the whole collection; a document is judged by its Jensen-Shannon distance
 to the nearest reference.  Short texts have noisy histograms, so each distance
-counts only from a minimum length on.
+counts only from a minimum length on.  Documents in a language without a
+reference are not judged by distance.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -100,20 +102,21 @@ def distance(rows: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Reference:
-    """Distribution of character classes, common words, and their shares (the last: all other words)."""
+    """A language's distribution of character classes, common words, and their shares (the last: all other words)."""
 
+    lang: str
     classes: np.ndarray
     words: pa.Array
     shares: np.ndarray
 
 
-def gather_references(documents: DataFrame, least_words: int = 1_000, max_languages: int = 200) -> list[Reference]:
+def gather_references(documents: DataFrame, least_words: int = 1_000) -> list[Reference]:
     """Histograms of every language in ``lang``, over all documents that name one.
 
     Tasks count the words of each slice and pass on those holding a tenth of
     ``COMMON_SHARE`` there, so a common word's count is at most a tenth too
     low and the shuffle stays small.  Languages with fewer than ``least_words``
-    words, and others than the ``max_languages`` largest, get no reference.
+    words get no reference.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,17 +145,20 @@ def gather_references(documents: DataFrame, least_words: int = 1_000, max_langua
     known = (counts.groupBy("lang").agg(
         total.alias("total"),
         F.collect_list(F.when(F.col("class") >= 0, F.struct("class", "n"))).alias("classes"))
-        .filter(F.col("total") >= least_words).orderBy(F.desc("total"), "lang").limit(max_languages))
+        .filter(F.col("total") >= least_words).orderBy(F.desc("total"), "lang"))
     common = (counts.filter("word IS NOT NULL").join(F.broadcast(known.select("lang", "total")), "lang")
               .filter(F.col("n") >= F.col("total") * COMMON_SHARE).select("lang", "word", "n").collect())
+    by_lang = defaultdict(list)
+    for row in common:
+        by_lang[row["lang"]].append((row["word"], row["n"]))
     found = []
     for row in known.collect():
         classes = np.zeros(IGNORED)
         for c in row["classes"]:
             classes[c["class"]] = c["n"]
-        words = sorted((r["word"], r["n"] / row["total"]) for r in common if r["lang"] == row["lang"])
+        words = sorted((word, n / row["total"]) for word, n in by_lang[row["lang"]])
         shares = np.array([s for _, s in words])
-        found.append(Reference(classes / max(classes.sum(), 1), pa.array([w for w, _ in words], pa.string()),
+        found.append(Reference(row["lang"], classes / max(classes.sum(), 1), pa.array([w for w, _ in words], pa.string()),
                                np.append(shares, max(0.0, 1 - shares.sum()))))
     return found
 
@@ -180,8 +186,9 @@ def judge(documents: DataFrame, references: list[Reference], class_limit: float
 
     ``base_failed``: fewer than 10 words, or more than a fifth of them in
     repeated 5-word windows.  Otherwise a document is kept unless a distance
-    exceeds its limit in a text long enough for it.  Null and empty texts have
-    no words and fail.
+    exceeds its limit in a text long enough for it.  Distances have no say where
+    ``lang`` is null or names a language without a reference.  Null and empty
+    texts have no words and fail.
     """
     shared = documents.sparkSession.sparkContext.broadcast(references)
 
@@ -195,6 +202,9 @@ def judge(documents: DataFrame, references: list[Reference], class_limit: float
             (by_word > word_limit) & (n_words >= least_words))
         return [*found, by_class, by_word, failed, ~failed & ~odd]
 
-    return with_text_columns(
+    judged = with_text_columns(
         documents, MEASURES + ", class_distance double, word_distance double, base_failed boolean, kept boolean",
-        compute, carry)
+        compute, None if carry is None else list(dict.fromkeys([*carry, "lang"])))
+    judged = judged.withColumn("kept", F.when(F.col("lang").isin([r.lang for r in references]), F.col("kept"))
+                               .otherwise(~F.col("base_failed")))
+    return judged if carry is None or "lang" in carry else judged.drop("lang")

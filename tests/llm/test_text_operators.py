@@ -77,6 +77,14 @@ def test_text_measures_match_a_plain_count(documents, nothing):
     assert divergence.judge(nothing, divergence.gather_references(nothing)).count() == 0
 
 
+def test_languages_without_a_reference_keep_to_the_base_rules(spark, documents):
+    greek = "το ποτάμι και η παλιά πόλη ήταν ήσυχα το πρωί όταν οι άνθρωποι πήγαν στην αγορά για φρέσκο ψωμί".split()
+    text = sentence(random.Random(6), greek, 60)
+    rows = documents.union(spark.createDataFrame([(900, text, "el", None, None, None), (901, text, "en", None, None, None)], SCHEMA))
+    judged = divergence.judge(rows, divergence.gather_references(rows), carry=["doc_id"])
+    assert {r.doc_id: r.kept for r in judged.filter("doc_id >= 900").collect()} == {900: True, 901: False}
+
+
 def test_archives_return_every_page(spark, tmp_path):
     pages = spark.createDataFrame([(3, "http://a/ b", "same"), (1, "http://b", "same"), (2, None, None), (5, "http://c", ""),
                                    (4, "http://d", "größe\r\n\r\n" * 50_000), (None, None, "alone")],
