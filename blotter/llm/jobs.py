@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import (bpe, decontamination, divergence, importance, language_id, line_dedup, near_duplicates,
-                         toxicity, warc)
+                         sharding, toxicity, warc)
 from blotter.llm.sampling import crc_remainder
 
 WORD_BPE_FILE = "word_bpe_49k.json"
@@ -92,3 +92,15 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (toxicity.score(documents, model, carry=["doc_id"])
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
                     "passages"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
+    """The shard and slot of every document, and its shard once one more region with a single shard is added."""
+    now = sharding.grid(shards)
+    grown = [*now, sharding.Shard("region-new", "rack-new", shards)]
+    text = F.coalesce("text", F.lit(""))
+    placed = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), sharding.shard_of("doc_id", now).alias("shard"),
+        sharding.shard_of("doc_id", grown).alias("grown_shard"))
+    return sharding.number_slots(placed)
