@@ -43,7 +43,7 @@ def matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """A list array as rows of a matrix, short vectors filled up with zeros."""
     values, lengths = vectors.flatten().to_numpy(zero_copy_only=False), vectors.value_lengths().to_numpy(zero_copy_only=False)
     if (lengths == width).all():
-        return values.astype(float).reshape(-1, width)
+        return values.astype(float).reshape(len(vectors), width)
     out = np.zeros((len(vectors), width))
     out[np.arange(width) < lengths[:, None]] = values
     return out
