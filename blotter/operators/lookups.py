@@ -4,12 +4,9 @@ Every lookup is a left join of the fact rows against a lookup table reduced
 to one row per key, followed by a default for unmatched and null keys.
 Matching is byte-exact: case, padding and Unicode form all count.
 
-The lookup side is broadcast only after its row count has been checked
-against a bound (:func:`bounded_broadcast`).  Above the bound the join is left
-to the planner (sort-merge, or a broadcast chosen by adaptive execution from
-runtime sizes), so a lookup that grows never breaks the job.  Broadcasting
-also makes the join immune to skew on the fact side: a key holding a third of
-all rows is just a local hash probe.
+Whether the lookup is broadcast is left to Spark, which knows the size of its
+file: a small one goes to every task, which makes the join immune to skew on the
+fact side, and one that has grown is joined by shuffling.
 """
 
 from __future__ import annotations
@@ -17,17 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.sources.tables import LOOKUP_ROW_BOUND
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_BOUND) -> DataFrame:
-    """Hint ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check is one small count (``limit(max_rows + 1)``), made each time: a
-    lookup may have grown since the last.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def first_per_key(lookup: DataFrame, key: str, value: str, order: str | None = None) -> DataFrame:
     """Reduce a lookup to one row per key: the lowest ``order`` wins (any row when no order)."""
@@ -40,7 +26,7 @@ def lookup_label(df: DataFrame, column: str, lookup: DataFrame, key: str, label:
                  output: str, default: str | None) -> DataFrame:
     """Add ``output`` = lookup ``label`` for an exact match of ``column``, else ``default``."""
     side = lookup.select(F.col(key).alias("_lk_key"), F.col(label).alias("_lk_label"))
-    joined = df.join(bounded_broadcast(side), df[column] == F.col("_lk_key"), "left")
+    joined = df.join(side, df[column] == F.col("_lk_key"), "left")
     value = F.col("_lk_label") if default is None else F.coalesce(F.col("_lk_label"), F.lit(default))
     return joined.withColumn(output, value).drop("_lk_key", "_lk_label")
 
@@ -64,7 +50,7 @@ def with_offence_categories(df: DataFrame, categories: DataFrame, column: str =
     if long:
         cols.append(F.col("long_label").alias("_oc_long"))
     side = labels.select(F.col("primary_type").alias("_oc_key"), *cols)
-    joined = df.join(bounded_broadcast(side), df[column] == F.col("_oc_key"), "left")
+    joined = df.join(side, df[column] == F.col("_oc_key"), "left")
     if short:
         joined = joined.withColumn(short, F.coalesce(F.col("_oc_short"), F.lit(UNKNOWN_CATEGORY)))
     if long:

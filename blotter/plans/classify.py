@@ -14,6 +14,7 @@ unseen category taking the next index.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -22,16 +23,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.functions.geo import map_cell
 from blotter.functions.labels import binary_label, prediction_status
 from blotter.functions.split import DEFAULT_SEED, is_train
-from blotter.operators.lookups import bounded_broadcast, with_offence_categories
+from blotter.operators.lookups import with_offence_categories
 from blotter.operators.frames import cap_rows, require_present
 from blotter.operators.metrics import confusion_counts, roc_auc
 from blotter.operators.populations import model_rows
 from blotter.plans.sql import with_populations
-from blotter.session import materialize, scratch_path
+from blotter.session import checkpoint_root, materialize, scratch_path
+from blotter.sources.curated import read_written
 from blotter.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -45,6 +48,9 @@ FOREST_SEED = DEFAULT_SEED
 LOGISTIC_ITERATIONS = 100
 SAMPLE_ROWS = 500
 
+SAVED_FOREST = T.StructType([T.StructField("tables_dir", T.StringType()), T.StructField("path", T.StringType()),
+                             T.StructField("saved_at", T.TimestampNTZType())])
+
 
 def feature_rows(t: Tables, seed: int = DEFAULT_SEED) -> DataFrame:
     """Model rows with area, month, long category, arrest, label, split flag and coordinates."""
@@ -183,7 +189,7 @@ def baseline_scores(features: DataFrame) -> DataFrame:
     rates = train.groupBy("category").agg(F.avg("label").alias("_rate"))
     overall = train.agg(F.avg("label").alias("r")).first()["r"]  # one number
     test = features.filter(~F.col("is_train"))
-    test = test.join(bounded_broadcast(rates), "category", "left")
+    test = test.join(rates, "category", "left")
     s = F.coalesce(F.col("_rate"), F.lit(overall).cast("double"))
     return test.withColumn("probability", s).withColumn("prediction", F.when(s > 0.5, 1.0).otherwise(0.0))
 
@@ -202,27 +208,47 @@ def arrest_rate_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if((l == 1.0) & (p == 0.0)).alias("false_negative"))
 
 
+def _saved_forests(spark: SparkSession) -> str:
+    """The table that lists saved forests, at a place that training and scoring jobs know."""
+    return f"{checkpoint_root(spark)}/arrest-forests"
+
+
+def saved_forest(spark: SparkSession, tables_dir: str) -> str | None:
+    """Path of the newest forest saved for a dataset folder, if there is one."""
+    listed = read_written(spark, _saved_forests(spark), SAVED_FOREST).filter(F.col("tables_dir") == tables_dir)
+    newest = listed.agg(F.max_by("path", "saved_at").alias("path")).first()
+    return newest["path"]
+
+
 def train_arrest_forest_model(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Fit the forest once and save the pipeline; returns test scores from the reloaded model.
 
-    Scoring jobs load the saved ``PipelineModel`` instead of refitting.
+    Scoring jobs load the saved ``PipelineModel`` instead of refitting.  Every
+    model gets a folder of its own and is listed once it is complete, so nobody
+    reads half of one.
     """
     path = output.rstrip("/") if output else scratch_path(spark, "arrest-forest-model")
     features = staged_feature_rows(Tables(spark, tables_dir))
     fit_forest(features).write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
-    scored = score(reloaded, features.filter(~F.col("is_train")))
+    row = (tables_dir, path, datetime.now(timezone.utc).replace(tzinfo=None))
+    spark.createDataFrame([row], SAVED_FOREST).coalesce(1).write.mode("append").parquet(_saved_forests(spark))
+    scored = score(PipelineModel.load(path), features.filter(~F.col("is_train")))
     return with_status(scored).select("incident_id", "category", "label", "prediction", "probability",
                                       "status", F.lit(path).alias("model_path"))
 
 
 def arrest_forest_scores_from_saved_model(spark: SparkSession, tables_dir: str,
                                           model_path: str | None = None) -> DataFrame:
-    """Score every test row with a saved forest; without a path, one is trained and saved first."""
-    if model_path is None:
-        model_path = train_arrest_forest_model(spark, tables_dir).select("model_path").first()[0]
+    """Score every test row with the saved forest, the newest one unless a path names another.
+
+    Only where none is saved for this dataset yet, one is trained first.
+    """
+    path = model_path or saved_forest(spark, tables_dir)
+    if path is None:
+        train_arrest_forest_model(spark, tables_dir)
+        path = saved_forest(spark, tables_dir)
     test = feature_rows(Tables(spark, tables_dir)).filter(~F.col("is_train"))
-    return score(PipelineModel.load(model_path), test).select(
+    return score(PipelineModel.load(path), test).select(
         "incident_id", "area", "month", "category", "arrest", "label", "prediction", "probability", "latitude", "longitude")
 
 

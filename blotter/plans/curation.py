@@ -31,6 +31,7 @@ from blotter.plans.sql import with_populations
 from blotter.session import scratch_path
 from blotter.sources.csv import read_incident_csv
 from blotter.sources.curated import IncidentStore, read_written
+from blotter.sources.history import VersionHistory
 from blotter.sources.sinks import write_json_lines
 from blotter.sources.tables import INCIDENT_COLUMNS, Tables
 
@@ -89,6 +90,23 @@ def incremental_incident_merge(spark: SparkSession, tables_dir: str, output: str
     return store.current()
 
 
+def incident_version_history(spark: SparkSession, tables_dir: str, output: str | None = None,
+                             split_at: str = SECOND_DELIVERY_FROM) -> DataFrame:
+    """Write every version of each incident with the time for which it was valid.
+
+    The recent versions are stored first; the archive of earlier ones follows
+    and takes its place before and between them.
+    """
+    path = _output(spark, output, "incident-history")
+    feed = Tables(spark, tables_dir).incidents()
+    store = VersionHistory(spark, f"{path}/versions")
+    recent = F.col("updated_on") >= F.lit(split_at).cast("timestamp_ntz")
+    store.add(feed.filter(recent), "recent")
+    store.add(feed.filter(~recent), "archive")
+    store.versions().write.mode("overwrite").parquet(f"{path}/history")
+    return spark.read.parquet(f"{path}/history")
+
+
 def enriched_rows(current: DataFrame, categories: DataFrame, tiers: DataFrame,
                   locations: DataFrame, profile: DataFrame) -> DataFrame:
     """Current rows with time fields, all labels, area name and population flags."""
@@ -166,6 +184,15 @@ FROM current_rows
 
 INCREMENTAL_INCIDENT_MERGE_SQL = CURRENT_INCIDENT_VERSIONS_SQL
 
+INCIDENT_VERSION_HISTORY_SQL = """
+WITH versions AS (SELECT DISTINCT * FROM incident_reports)
+SELECT incident_id, CAST(row_number() OVER w AS INTEGER) AS version, updated_on AS valid_from,
+       lead(updated_on) OVER w AS valid_to, lead(updated_on) OVER w IS NULL AS is_current,
+       case_number, date_text, block, primary_type, description, location_description, arrest, domestic,
+       district, area, source_year, latitude, longitude
+FROM versions WINDOW w AS (PARTITION BY incident_id ORDER BY updated_on)
+"""
+
 INGEST_INCIDENT_REPORTS_SQL = r"""
 SELECT *, CAST(year(event_time) AS INTEGER) AS year, CAST(month(event_time) AS INTEGER) AS month,
        CAST(hour(event_time) AS INTEGER) AS hour

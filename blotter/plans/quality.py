@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from blotter.functions.time import epoch_micros
 from blotter.operators.lookups import (
     HIGH_TIER,
-    bounded_broadcast,
     with_theft_tier,
 )
 from blotter.operators.populations import (
@@ -55,7 +54,7 @@ def incident_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     offences = t.offence_categories().select(F.col("primary_type").alias("_known")).distinct()
     feed = with_event_fields(t.incidents())
-    feed = feed.join(bounded_broadcast(offences), feed.primary_type == F.col("_known"), "left")
+    feed = feed.join(offences, feed.primary_type == F.col("_known"), "left")
     checks: dict[str, Column] = {
         "date_missing": F.col("date_text").isNull(),
         "date_unparseable": F.col("date_text").isNotNull() & F.col("event_time").isNull(),
@@ -139,7 +138,7 @@ def unmapped_taxonomy_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def unmatched(rows: DataFrame, column: str, keys: DataFrame, lookup: str) -> DataFrame:
         known = keys.select(F.col(keys.columns[0]).alias("_known")).distinct()
-        joined = rows.join(bounded_broadcast(known), rows[column] == F.col("_known"), "left")
+        joined = rows.join(known, rows[column] == F.col("_known"), "left")
         return (joined.filter(F.col("_known").isNull())
                 .groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(lookup).alias("lookup"), "value", "rows"))

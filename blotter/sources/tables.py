@@ -54,9 +54,6 @@ PROFILE_TEXT_COLUMNS = [
 # Census windows of the profile, newest first, as they appear in column names.
 CENSUS_WINDOWS = ["2018_2022", "2014_2018", "2010_2014", "2006_2010"]
 
-# Lookups and the number of rows above which they are no longer treated as small.
-LOOKUP_ROW_BOUND = 100_000
-
 
 def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, cast to their declared types."""

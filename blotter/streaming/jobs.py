@@ -35,6 +35,7 @@ from blotter.plans.distributions import (
     LOCATION_TREND_ALL_AREAS_SQL,
     THEFT_MIX_ALL_AREAS_SQL,
 )
+from blotter.plans.patterns import INCIDENT_SERIES_SQL, series
 from blotter.plans.profiles import profile_periods, typed_profile
 from blotter.plans.rates import THEFT_RATE_PANEL_SQL, rate_panel, roll_up_periods
 from blotter.plans.sql import with_populations
@@ -163,6 +164,19 @@ def stream_theft_rate_panel(spark: SparkSession, tables_dir: str, workdir: str |
     return rate_panel(roll_up_periods(area_years), periods)
 
 
+def stream_incident_series(spark: SparkSession, tables_dir: str, workdir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Series of incidents that follow each other within a day, maintained from the streamed feed.
+
+    Series are cut anew from the latest versions, so a late report can join two
+    and a revision can split one.
+    """
+    root = _workdir(spark, workdir, "stream-series")
+    stream = with_event_fields(incident_table_stream(spark, tables_dir, max_files_per_trigger))
+    rows = stream.select("incident_id", "updated_on", is_dated().alias("counts"), "area", "primary_type", "event_time", "arrest")
+    return series(latest_logged(rows, root).filter("counts"))
+
+
 def stream_quarantine_reports(spark: SparkSession, tables_dir: str, workdir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Route streamed rows that dated analyses cannot use to a quarantine, the others on with all their columns.
@@ -186,6 +200,7 @@ STREAM_THEFT_RATE_PANEL_SQL = THEFT_RATE_PANEL_SQL
 STREAM_DOMESTIC_SPLIT_ALL_AREAS_SQL = DOMESTIC_SPLIT_ALL_AREAS_SQL
 STREAM_THEFT_MIX_ALL_AREAS_SQL = THEFT_MIX_ALL_AREAS_SQL
 STREAM_LOCATION_TREND_ALL_AREAS_SQL = LOCATION_TREND_ALL_AREAS_SQL
+STREAM_INCIDENT_SERIES_SQL = INCIDENT_SERIES_SQL
 STREAM_AREA_DAILY_COUNTS_SQL = with_populations("""
 SELECT area, CAST(event_time AS DATE) AS day, count(*) AS incidents, count(*) FILTER (WHERE arrest) AS arrests
 FROM dated GROUP BY 1, 2

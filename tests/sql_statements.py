@@ -13,6 +13,8 @@ PLAN_MODULES = [
     "blotter.plans.regression",
     "blotter.plans.classify",
     "blotter.plans.spatial",
+    "blotter.plans.patterns",
+    "blotter.plans.forecast",
     "blotter.streaming.jobs",
 ]
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.lookups import bounded_broadcast
 from blotter.plans import distributions, quality, rates, spatial
 from blotter.sources.tables import Tables
 
@@ -48,10 +47,14 @@ def test_lookups_are_broadcast(spark, small):
     assert "SortMergeJoin" not in text
 
 
-def test_broadcast_only_below_bound(spark, small):
-    lookup = Tables(spark, small).offence_categories()
-    assert "ResolvedHint" in bounded_broadcast(lookup, 100)._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" not in bounded_broadcast(lookup, 10)._jdf.queryExecution().analyzed().toString()
+def test_a_lookup_beyond_the_threshold_is_not_broadcast(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    try:
+        text = plan(distributions.category_mix_all_months(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" not in text and "SortMergeJoin" in text
 
 
 def test_delivery_split_is_pushed_to_scan(spark, small):
