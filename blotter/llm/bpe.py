@@ -18,6 +18,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from blotter.llm.text import split_words, with_text_columns
@@ -242,9 +243,8 @@ def with_tokens(documents: DataFrame, tokenizer_file: str, carry: Sequence[str]
             found = encoder.encode_word(word)
             ids.append(np.array(found, "<u4").tobytes())
             spelled.append("".join([tokens[i] + " " for i in found]))
-        codes, starts = words.codes.tolist(), words.starts.tolist()
-        parts = [codes[a:b] for a, b in zip(starts, starts[1:])]
-        return [pa.array([b"".join([ids[c] for c in part]) for part in parts], pa.binary()),
-                pa.array(["".join([spelled[c] for c in part])[:-1] for part in parts], pa.string())]
+        joined = [pc.binary_join(pa.ListArray.from_arrays(words.starts.astype(np.int32), pa.array(parts, kind).take(words.codes)),
+                                 pa.scalar("", kind)) for parts, kind in ((ids, pa.binary()), (spelled, pa.string()))]
+        return [joined[0], pc.utf8_slice_codeunits(joined[1], 0, -1)]  # no space after the last token
 
     return with_text_columns(documents, "token_ids binary, decoded string", compute, carry)

@@ -23,6 +23,8 @@ from blotter.session import materialize
 
 #: Length of an n-gram in bytes, and log2 of the number of buckets it is hashed to.
 ORDER, BUCKET_BITS = 5, 18
+#: Text bytes hashed at once; every byte starts an n-gram and takes some thirty bytes of memory.
+NGRAM_BYTES = 1 << 20
 #: Weights are brought to a passage of this many bytes, so that length alone decides nothing.
 PASSAGE = 200.0
 
@@ -46,7 +48,7 @@ def count_ngrams(documents: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=NGRAM_BYTES):
             total += np.bincount(ngram_buckets(part.column("text"))[0], minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
@@ -101,7 +103,7 @@ def score(documents: DataFrame, model: ImportanceModel, carry: Sequence[str] | N
     """Add ``log_weight`` of every whole text; null, empty and very short texts weigh 0."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(documents, "log_weight double",
-                             lambda texts: [shared.value.log_weights(texts)], carry)
+                             lambda texts: [shared.value.log_weights(texts)], carry, slice_bytes=NGRAM_BYTES)
 
 
 def gumbel_key(key: str = "doc_id") -> Column:

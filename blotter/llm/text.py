@@ -34,12 +34,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 
 def with_text_columns(documents: DataFrame, added: str, compute: Callable[[pa.Array], Sequence],
-                      carry: Sequence[str] | None = None, column: str = "text") -> DataFrame:
+                      carry: Sequence[str] | None = None, column: str = "text", slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Add columns computed from the whole ``column`` of every row, in tasks over Arrow slices.
 
     ``compute`` takes the texts of a slice and returns one array for each field
     of the schema string ``added``.  The other columns are carried along, or
     only those in ``carry``; a column with the name of an added one is replaced.
+    Results must not depend on ``slice_bytes``, which bounds a task's memory.
     """
     new = StructType.fromDDL(added)
     names = [c for c in (documents.columns if carry is None else carry) if c not in new.fieldNames()]
@@ -47,7 +48,7 @@ def with_text_columns(documents: DataFrame, added: str, compute: Callable[[pa.Ar
     schema = StructType([source.schema[c] for c in names] + new.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, column):
+        for part in slices(batches, column, slice_bytes):
             made = compute(part.column(column))
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in names), *(pa.array(a) if isinstance(a, np.ndarray) else a for a in made)],
