@@ -113,24 +113,22 @@ class Reference:
 def gather_references(documents: DataFrame, least_words: int = 1_000) -> list[Reference]:
     """Histograms of every language in ``lang``, over all documents that name one.
 
-    Tasks count the words of each slice and pass on those holding a tenth of
-    ``COMMON_SHARE`` there, so a common word's count is at most a tenth too
-    low and the shuffle stays small.  Languages with fewer than ``least_words``
-    words get no reference.
+    Words count in lower case, all of them, so a reference does not depend on
+    how the table is split; common ones are told apart once counts are summed.
+    Languages with fewer than ``least_words`` words get no reference.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts, langs = part.column("text"), part.column("lang").dictionary_encode()
             words, lang = split_words(texts), langs.indices.to_numpy()
-            size = max(len(words.vocabulary), 1)
-            pairs, n = np.unique(np.repeat(lang, words.counts) * size + words.codes, return_counts=True)
+            lowered = pc.utf8_lower(words.vocabulary).dictionary_encode()
+            size = max(len(lowered.dictionary), 1)
+            pairs, n = np.unique(np.repeat(lang, words.counts) * size + lowered.indices.to_numpy()[words.codes], return_counts=True)
             total = np.bincount(pairs // size, weights=n, minlength=len(langs.dictionary))
-            often = n >= total[pairs // size] * COMMON_SHARE / 10
-            at, code, n = pairs[often] // size, pairs[often] % size, n[often]
             yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(at)), pc.utf8_lower(words.vocabulary.take(pa.array(code))),
-                 pa.array(np.full(len(at), -1)), pa.array(n)], ["lang", "word", "class", "n"])
+                [langs.dictionary.take(pa.array(pairs // size)), lowered.dictionary.take(pa.array(pairs % size)),
+                 pa.array(np.full(len(n), -1)), pa.array(n)], ["lang", "word", "class", "n"])
             classes = np.zeros((len(langs.dictionary), IGNORED), np.int64)
             np.add.at(classes, lang, class_counts(texts))
             for kind, counts in [(-1, total.astype(np.int64)), *enumerate(classes.T)]:

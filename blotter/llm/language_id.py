@@ -117,21 +117,21 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
 
 
 def fit(documents: DataFrame, trainable: Column, sample_bytes: int = 400_000,
-        bytes_per_language: int = 60_000, passage: int = 1_000, max_languages: int = 100) -> LanguageModel:
+        bytes_per_language: int = 60_000, passage: int = 1_000, least_bytes: int = 1_000) -> LanguageModel:
     """Build the model from a bounded sample of ``text`` and ``lang`` where ``trainable`` holds.
 
     Each language gets an equal share of ``sample_bytes``, at most
-    ``bytes_per_language``, gathered as passages of ``passage`` characters
-    from random places of documents picked by hash.  Only the
-    ``max_languages`` most frequent languages are learned.
+    ``bytes_per_language`` and at least ``least_bytes``, gathered as passages
+    of ``passage`` characters from random places of documents picked by hash.
+    Every language that a document names is learned.
     """
     rows = documents.select("doc_id", "text", "lang").filter(
         trainable & F.col("lang").isNotNull() & (F.length("text") > 0))
     counts = {r["lang"]: r["count"] for r in
-              rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()}
+              rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
     if not counts:
         return LanguageModel([], np.zeros(256, np.int32), [], [])
-    share = min(bytes_per_language, sample_bytes // len(counts))
+    share = max(least_bytes, min(bytes_per_language, sample_bytes // len(counts)))
     wanted = 3 * share // passage + 8  # a passage of a short text is shorter
     rate = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, wanted / n)])
     start = 1 + F.floor(unit_hash("doc_id", seed=2) * F.greatest(F.length("text") - passage, F.lit(1))).cast("int")

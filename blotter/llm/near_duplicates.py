@@ -10,8 +10,8 @@ about three of a million cases.
 Large groups of copies are not compared pair by pair: equal sets are folded
 into one first, and members of a band are compared with its hub, the document
 that shares bands with most others.  In a family of edited copies that is the
-text closest to all of them.  Only bands that still hold separate components
-after that have the members outside the largest one compared with the rest.
+text closest to all of them.  Bands that still hold separate components after
+that are searched by what their members share outside the hub.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from blotter.operators.components import connected_components
 from blotter.llm.text import hash_vocabulary, mix, slices, split_words, with_text_columns
 from blotter.session import materialize
 
@@ -122,8 +125,8 @@ def keep_alike(pairs: DataFrame, least: float) -> DataFrame:
             .mapInArrow(run, "left_id long, right_id long"))
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Those ``left_id``, ``right_id`` pairs whose full shingle sets reach ``similarity``.
+def compare_sets(pairs: DataFrame, texts: DataFrame, size: int, added: str, compare) -> DataFrame:
+    """``left_id``, ``right_id`` and what ``compare`` returns for the full shingle sets of each pair; None drops the pair.
 
     Pairs grow with the collection, so they are never broadcast; rows of a
     popular partner are split by adaptive execution.
@@ -131,7 +134,8 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) ->
     both = (texts.select(F.col("doc_id").alias("left_id"), F.col("text").alias("left_text"))
             .join(pairs.hint("merge"), "left_id")
             .join(texts.select(F.col("doc_id").alias("right_id"), F.col("text").alias("right_text")).hint("merge"), "right_id"))
-    percent = round(100 * similarity)
+    schema = StructType.fromDDL(f"left_id long, right_id long{added}")
+    arrow = to_arrow_schema(schema)
 
     def run(batches):
         for batch in batches:
@@ -139,39 +143,78 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) ->
                 left = shingle_sets(part.column("left_text"), size)
                 right_texts = part.column("right_text").dictionary_encode()
                 distinct = shingle_sets(right_texts.dictionary, size)
-                keep = []
-                for a, code in zip(left, right_texts.indices.to_pylist()):
-                    b = distinct[code]
-                    shared = len(np.intersect1d(a, b, assume_unique=True))
-                    keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-                yield part.select(["left_id", "right_id"]).filter(pa.array(keep, pa.bool_()))
+                found = [compare(a, distinct[code]) for a, code in zip(left, right_texts.indices.to_pylist())]
+                kept = part.select(["left_id", "right_id"]).filter(pa.array([f is not None for f in found], pa.bool_()))
+                values = zip(*(f for f in found if f is not None)) if kept.num_rows and len(arrow) > 2 else [[]] * (len(arrow) - 2)
+                yield pa.RecordBatch.from_arrays([*kept.columns, *(pa.array(v, f.type) for v, f in zip(values, list(arrow)[2:]))], schema=arrow)
+
+    return both.select("left_id", "right_id", "left_text", "right_text").mapInArrow(run, schema)
+
+
+def confirm(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Those ``left_id``, ``right_id`` pairs whose full shingle sets reach ``similarity``."""
+    percent = round(100 * similarity)
+
+    def alike(a: np.ndarray, b: np.ndarray) -> tuple | None:
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        return () if 100 * shared >= percent * (len(a) + len(b) - shared) else None
+
+    return compare_sets(pairs, texts, size, "", alike)
 
-    return both.select("left_id", "right_id", "left_text", "right_text").mapInArrow(run, "left_id long, right_id long")
 
+def beyond_hub(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """``doc_id``, ``hub``, ``in_hub`` (shingles shared with it) and ``outside``, some of those that the hub lacks.
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the least node that ``left_id``, ``right_id`` links lead to.
+    Documents that are linked share at least ``similarity`` of the larger set.
+    What the hub cannot give of that must be shared outside it, so it is
+    enough to list as many of the outside shingles, in one order for all, as
+    leave out one less than that number.
+    """
+
+    def outside(a: np.ndarray, hub: np.ndarray) -> tuple:
+        own = np.setdiff1d(a, hub, assume_unique=True)
+        in_hub = len(a) - len(own)
+        needed = max(int(np.ceil(similarity * len(a) - in_hub - 1e-9)), 1)
+        return in_hub, own[:max(len(own) - needed + 1, 0)].view(np.int64).tolist()
+
+    return (compare_sets(pairs, texts, size, ", in_hub long, outside array<long>", outside)
+            .withColumnsRenamed({"left_id": "doc_id", "right_id": "hub"}))
+
+
+def pairs_beyond_hubs(rows: DataFrame, similarity: float) -> DataFrame:
+    """Pairs around one hub that may be linked though one of them is not linked to the hub.
 
-    Every round each node takes the least label among its neighbours and then
-    its label's own label, so long chains close in few rounds.  Labels are
-    written between rounds.
+    ``rows`` has ``doc_id``, ``hub``, ``component``, ``n_shingles``, ``signature``,
+    ``in_hub`` and ``outside``.  If all that x and y share lies inside the hub,
+    x is at least as similar to the hub as to y, unless y is the smaller set.  A
+    pair thus shares a shingle outside the hub, which edited copies of one text
+    rarely do, or y is so small that the hub's part of x could suffice.
     """
-    edges = materialize(links.filter("left_id != right_id")
-                        .select(F.explode(F.array(F.struct(F.col("left_id").alias("node"), F.col("right_id").alias("near")),
-                                                  F.struct(F.col("right_id").alias("node"), F.col("left_id").alias("near"))))
-                                .alias("e")).select("e.*").distinct(), "links")
-    labels = materialize(edges.groupBy("node").agg(F.least("node", F.min("near")).alias("component")), "components")
-    while True:
-        near = (edges.join(labels.select(F.col("node").alias("near"), "component"), "near")
-                .groupBy("node").agg(F.min("component").alias("found")))
-        spread = labels.join(near, "node").select(
-            "node", F.col("component").alias("old"), F.least("component", "found").alias("component"))
-        jumps = labels.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        moved = materialize(spread.join(jumps, "component", "left").select(
-            "node", "old", F.least("component", F.coalesce("next", "component")).alias("component")), "components")
-        labels = moved.select("node", "component")
-        if moved.filter("old != component").isEmpty():
-            return labels
+    columns = ["doc_id", "component", "n_shingles", "signature"]
+
+    def side(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        return rows.select("hub", *keys, *[F.col(c).alias(f"{name}_{c}") for c in columns])
+
+    apart = ((F.col("left_component") != F.col("right_component"))
+             & (F.least("left_n_shingles", "right_n_shingles") >= similarity * F.greatest("left_n_shingles", "right_n_shingles")))
+    spread = rows.withColumn("key", F.explode("outside"))
+    sharing = (side(spread, "left", "key").join(side(spread, "right", "key"), ["hub", "key"])
+               .filter(apart & (F.col("left_doc_id") < F.col("right_doc_id"))))
+
+    def size_class(n: F.Column) -> F.Column:  # steps of two percent
+        return F.floor(F.log(F.greatest(n, F.lit(1.0))) / F.lit(float(np.log(1.02))))
+
+    n = F.col("n_shingles").cast("double")
+    most = F.col("in_hub") * ((1 + similarity) / similarity) - n + 1e-6
+    asking = rows.filter(most >= similarity * n).withColumn(
+        "key", F.explode(F.sequence(size_class(similarity * n), size_class(most)))).withColumn("most", most)
+    smaller = (side(asking, "left", "key", "most").join(side(rows.withColumn("key", size_class(n)), "right", "key"), ["hub", "key"])
+               .filter(apart & (F.col("right_n_shingles") <= F.col("most"))))
+    pair = [F.least("left_doc_id", "right_doc_id").alias("left_id"), F.greatest("left_doc_id", "right_doc_id").alias("right_id")]
+    first = F.col("left_doc_id") < F.col("right_doc_id")
+    signatures = [F.when(first, F.col(a)).otherwise(F.col(b)).alias(name) for a, b, name in (
+        ("left_signature", "right_signature", "left_signature"), ("right_signature", "left_signature", "right_signature"))]
+    return sharing.select(*pair, *signatures).union(smaller.select(*pair, *signatures))
 
 
 def link_representatives(sets: DataFrame, documents: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -187,8 +230,8 @@ def link_representatives(sets: DataFrame, documents: DataFrame, size: int, simil
     shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = materialize(members.join(shared, "band"), "band-members")
     reach = members.groupBy("doc_id").agg(F.sum("n").alias("reach"))
-    hubs = (members.join(reach, "doc_id").groupBy("band")
-            .agg(F.max_by("doc_id", F.struct("reach", -F.col("doc_id"))).alias("hub")))
+    hubs = materialize(members.join(reach, "doc_id").groupBy("band")
+                       .agg(F.max_by("doc_id", F.struct("reach", -F.col("doc_id"))).alias("hub")), "band-hubs")
     stars = (members.join(hubs, "band").filter("doc_id != hub")
              .select(F.col("doc_id").alias("left_id"), F.col("hub").alias("right_id")).distinct())
     stars = materialize(keep_alike(stars.join(side(sets, "left"), "left_id").join(side(sets, "right"), "right_id")
@@ -199,24 +242,18 @@ def link_representatives(sets: DataFrame, documents: DataFrame, size: int, simil
     links = materialize(confirm(stars, texts, size, similarity), "confirmed-pairs")
     components = connected_components(links)
 
-    # Bands whose members are still apart: compare those outside the largest component with the others.
+    # Bands whose members are still apart: compare those that have something in common besides the hub.
     placed = (members.select("band", "doc_id").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    apart = (parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                       F.count("*").alias("parts")).filter("parts > 1").drop("parts"))
-    rows = materialize(placed.join(apart, "band").join(sets, "doc_id"),
-                       "open-bands")
-    outside = F.col("component") != F.col("largest")
-    left = side(rows.filter(outside), "left", "band", "component", "bands")
-    right = side(rows.withColumn("outside", outside), "right", "band", "component", "outside", "bands")
-    # A pair that shares several bands is taken from one of them.
-    once = F.array_min(F.array_intersect("left_bands", "right_bands")) == F.col("left_band")
-    apart_pairs = left.join(right, (F.col("left_band") == F.col("right_band"))
-                            & (F.col("left_component") != F.col("right_component"))
-                            & (~F.col("right_outside") | (F.col("left_id") > F.col("right_id"))) & near_size & once)
-    more = materialize(keep_alike(apart_pairs, least).distinct().join(stars, ["left_id", "right_id"], "left_anti"),
-                       "candidate-pairs")
+    apart = parts.groupBy("band").agg(F.count("*").alias("parts")).filter("parts > 1").select("band")
+    open_rows = placed.join(apart, "band").join(hubs, "band")
+    around = materialize(open_rows.filter("doc_id != hub").select(F.col("doc_id").alias("left_id"), F.col("hub").alias("right_id")).distinct(),
+                         "open-members")
+    beyond = beyond_hub(around, texts, size, similarity).join(sets.select("doc_id", "n_shingles", "signature"), "doc_id")
+    beyond = materialize(beyond.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                         .withColumn("component", F.coalesce("component", "doc_id")), "beyond-hubs")
+    more = materialize(keep_alike(pairs_beyond_hubs(beyond, similarity), least).distinct(), "candidate-pairs")
     if more.isEmpty():
         return components
     return connected_components(links.union(confirm(more, texts, size, similarity)))

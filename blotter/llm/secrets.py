@@ -104,10 +104,15 @@ def with_features(candidates: DataFrame, dictionary: list[str], path: str) -> Da
 
 @dataclass
 class SecretModel:
-    """The fitted forest and the dictionary its coverage feature uses."""
+    """The fitted forest and the dictionary its coverage feature uses.
 
-    forest: PipelineModel
+    Without findings of both kinds there is no forest, and every candidate has
+    the probability ``share``.
+    """
+
+    forest: PipelineModel | None
     dictionary: list[str]
+    share: float = 0.0
 
 
 def fit(findings: DataFrame, sample: int = 20_000, dictionary_size: int = 300, trees: int = 20,
@@ -116,6 +121,8 @@ def fit(findings: DataFrame, sample: int = 20_000, dictionary_size: int = 300, t
 
     At most about ``sample`` findings are used.  The dictionary is made of the
     ``dictionary_size`` most frequent words of three letters or more in them.
+    Findings of one kind alone make every candidate of that kind; without any
+    findings none is a secret.
     """
     findings = bounded_sample(findings.filter("text IS NOT NULL AND is_secret IS NOT NULL")
                               .select("text", "path", F.col("candidate").alias("labelled"), "is_secret"), "text", sample)
@@ -124,6 +131,9 @@ def fit(findings: DataFrame, sample: int = 20_000, dictionary_size: int = 300, t
     dictionary = [row["w"] for row in words]
     rows = materialize(with_features(find_candidates(findings).filter("candidate = labelled"), dictionary, "path")
                        .withColumn("label", F.col("is_secret").cast("double")), "finding-features")
+    least, most = rows.agg(F.min("label"), F.max("label")).first()
+    if least == most:
+        return SecretModel(None, dictionary, most or 0.0)
     stages = [FeatureHasher(inputCols=CONTEXT, outputCol="_context", numFeatures=256),
               VectorAssembler(inputCols=[*NUMBERS, "_context"], outputCol="_features"),
               RandomForestClassifier(featuresCol="_features", labelCol="label", numTrees=trees, maxDepth=depth,
@@ -139,7 +149,9 @@ def scan(documents: DataFrame, model: SecretModel, path: str = "source", key: st
     empty texts have none; a null path says nothing.
     """
     found = find_candidates(documents.select(key, F.col(path).alias("path"), "text"))
-    judged = model.forest.transform(with_features(found, model.dictionary, "path"))
-    probability = vector_to_array("_probability")[1]
+    judged, probability = found, F.lit(model.share)
+    if model.forest:
+        judged = model.forest.transform(with_features(found, model.dictionary, "path"))
+        probability = vector_to_array("_probability")[1]
     return judged.select(key, "line", "word", "place", "candidate", probability.alias("probability"),
                          (probability >= 0.5).alias("is_secret"))

@@ -14,10 +14,20 @@ from blotter.llm.jobs import read_table, tokenizer_file
 from blotter.session import materialize
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Documents with all columns but the id and the text under names that no result can have."""
+    return docs.withColumnsRenamed({c: f" {c}" for c in docs.columns if c not in ("doc_id", "text")})
+
+
+def take_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names again, without what a stage added."""
+    return rows.select(*[F.col(c if c in ("doc_id", "text") else f"` {c}`").alias(c) for c in docs.columns])
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling towards good labelled text draws."""
     model = importance.fit(docs, read_table(spark, sf_dir, "labels"))
-    return importance.resample(docs, model).filter("sampled").select(*docs.columns)
+    return take_back(importance.resample(set_aside(docs), model).filter("sampled"), docs)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +43,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold a copied or edited benchmark item."""
-    matched = decontamination.with_benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return matched.filter(F.size("matches") == 0).select(*docs.columns)
+    matched = decontamination.with_benchmark_matches(set_aside(docs), read_table(spark, sf_dir, "benchmark"))
+    return take_back(matched.filter(F.size("matches") == 0), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every remaining text, packed, with their number and the text they decode to."""
+    """Token ids of every remaining text, packed, with their number and the text they decode to.
+
+    A column of one of these three names is replaced.
+    """
     encoded = bpe.with_tokens(docs, tokenizer_file(), carry=[c for c in docs.columns if c != "text"])
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 

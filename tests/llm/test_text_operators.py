@@ -57,6 +57,22 @@ def test_language_of_held_out_texts(spark, documents, nothing):
     assert {r.lang_pred for r in language_id.identify(documents, empty).collect()} == {"und"}
 
 
+def test_every_language_is_learned(spark):
+    rng = random.Random(2)
+    words = {f"l{n:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(25)] for n in range(120)}
+    rows = [(120 * k + n, sentence(rng, words[lang], 40), lang) for k in range(6) for n, lang in enumerate(words)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    found = language_id.identify(texts, language_id.fit(texts, F.col("doc_id") < 600)).filter("doc_id >= 600").collect()
+    assert len(found) == 120 and all(r.lang_pred == r.lang for r in found)
+
+
+def test_references_do_not_depend_on_how_a_table_is_split(spark, documents):
+    rows = documents.union(spark.createDataFrame([(900 + i, "Rare rare RARE " + "x " * 400, "en", None, None, None) for i in range(5)], SCHEMA))
+    once, split = (divergence.gather_references(rows.repartition(n), least_words=100) for n in (1, 40))
+    assert [(r.lang, r.words.to_pylist(), r.shares.tolist(), r.classes.tolist()) for r in once] == [
+        (r.lang, r.words.to_pylist(), r.shares.tolist(), r.classes.tolist()) for r in split]
+
+
 def test_text_measures_match_a_plain_count(documents, nothing):
     odd = documents.limit(0).sparkSession.createDataFrame(
         [(900, "a b c d e x a b c d e\nq\nq\n \n", "en", None, None, None), (901, "a a a a a a a #*$|", "en", None, None, None)], SCHEMA)
@@ -124,6 +140,27 @@ def test_secrets_are_told_from_look_alikes(spark, documents):
     assert secrets.scan(documents, model).count() == 0
 
 
+def test_secrets_without_findings_or_with_one_label(spark, documents, nothing):
+    schema = "text string, path string, candidate string, is_secret int"
+    key = hashlib.sha1(b"a").hexdigest()  # made up
+    texts = spark.createDataFrame([(1, f"token = {key}", None)], "doc_id long, text string, source string")
+    for findings, verdict in (([], False), ([(f"token = {key}", "src", key, 0)] * 9, False), ([(f"token = {key}", "src", key, 1)] * 9, True)):
+        model = secrets.fit(spark.createDataFrame(findings, schema))
+        assert [r.is_secret for r in secrets.scan(texts, model).collect()] == [verdict]
+        assert secrets.scan(nothing, model).count() == 0
+
+
+def test_equal_candidates_are_judged_apart_by_their_path(spark):
+    def finding(i: int) -> tuple:  # made up: what lies among tests is no secret
+        key = hashlib.sha1(str(i).encode()).hexdigest()
+        return f"token = {key}", "app/tests/data" if i % 2 else "app/server", key, 1 - i % 2
+
+    model = secrets.fit(spark.createDataFrame([finding(i) for i in range(400)], "text string, path string, candidate string, is_secret int"))
+    text = finding(1_001)[0]
+    found = secrets.scan(spark.createDataFrame([(1, text, "lib/tests/x"), (2, text, "lib/client")], "doc_id long, text string, source string"), model)
+    assert {r.doc_id: r.is_secret for r in found.collect()} == {1: False, 2: True}
+
+
 def test_every_key_of_a_word_is_a_candidate(spark):
     a, b, c = (hashlib.sha1(x).hexdigest() for x in (b"a", b"b", b"c"))  # made-up keys
     texts = spark.createDataFrame([(f'see {{"api":"{a}","token":"{b}"}} now\n{a},{b},{c}',)], "text string")
@@ -196,6 +233,9 @@ def test_near_duplicate_groups_match_all_pairs(spark, documents, nothing):
     base = [rng.choice(vocabulary) for _ in range(80)]
     rows = [(1000 + i, " ".join(rng.choice(vocabulary) if rng.random() < rng.choice([0.01, 0.04, 0.08]) else w for w in base))
             for i in range(60)]
+    for i in range(60):  # shortened copies, some edited as well
+        start, length = rng.randrange(12), rng.randint(50, 68)
+        rows.append((1100 + i, " ".join(rng.choice(vocabulary) if rng.random() < 0.02 * (i % 2) else w for w in base[start:start + length])))
     mixed = documents.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
     texts = {k: re.sub("[A-Z]", lambda m: m[0].lower(), t or "") for k, t in texts_of(mixed).items() if k is not None}
     words = {k: re.findall(WORD, t) for k, t in texts.items()}
