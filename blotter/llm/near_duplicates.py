@@ -38,6 +38,8 @@ RANGES, LOW_BITS = 1024, 4
 CHANCE = 1 / (2 ** LOW_BITS - 1)
 #: Pairs that fill fewer ranges than this are not estimated: one shared range would count too much.
 LEAST_FILLED = 64
+#: Lists of up to this many shingles outside a hub are compared while pairs are formed.
+SHORT_LIST = 64
 #: Odd multipliers and offsets of the hash functions.
 _SEEDS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 MULTIPLIERS, OFFSETS = _SEEDS[:HASHES, None] | np.uint64(1), _SEEDS[HASHES:, None]
@@ -182,39 +184,50 @@ def beyond_hub(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
 
 
 def pairs_beyond_hubs(rows: DataFrame, similarity: float) -> DataFrame:
-    """Pairs around one hub that may be linked though one of them is not linked to the hub.
-
-    ``rows`` has ``doc_id``, ``hub``, ``component``, ``n_shingles``, ``signature``,
-    ``in_hub`` and ``outside``.  If all that x and y share lies inside the hub,
-    x is at least as similar to the hub as to y, unless y is the smaller set.  A
-    pair thus shares a shingle outside the hub, which edited copies of one text
-    rarely do, or y is so small that the hub's part of x could suffice.
+    """``left_id``, ``right_id`` that may be linked though one of them is not linked to their hub.
+
+    ``rows`` has ``doc_id``, ``hub``, ``component``, ``n_shingles``, ``in_hub`` and
+    ``outside``.  If all that x and y share lies inside the hub, x is at least
+    as similar to the hub as to y, unless y is the smaller set.  A pair thus
+    shares a shingle outside the hub, or y is so small that the hub's part of x
+    could suffice.  Where many copies share an edit, a pair still needs enough
+    in common: no more than the smaller part inside the hub and what their
+    lists outside it share.
     """
-    columns = ["doc_id", "component", "n_shingles", "signature"]
+    columns = ["doc_id", "component", "n_shingles", "in_hub", "unlisted", "listed", "short_list"]
+    listed = F.size("outside")
+    rows = rows.withColumns({"listed": listed, "unlisted": F.col("n_shingles") - F.col("in_hub") - listed,
+                             "short_list": F.when(listed <= SHORT_LIST, F.col("outside"))})
 
     def side(rows: DataFrame, name: str, *keys: str) -> DataFrame:
         return rows.select("hub", *keys, *[F.col(c).alias(f"{name}_{c}") for c in columns])
 
-    apart = ((F.col("left_component") != F.col("right_component"))
-             & (F.least("left_n_shingles", "right_n_shingles") >= similarity * F.greatest("left_n_shingles", "right_n_shingles")))
+    def both(f, column: str) -> F.Column:
+        return f(f"left_{column}", f"right_{column}")
+
+    shared = F.array_intersect("left_short_list", "right_short_list")
+    most = (both(F.least, "in_hub") + F.coalesce(F.when(shared.isNotNull(), F.size(shared)), both(F.least, "listed"))
+            + F.col("left_unlisted") + F.col("right_unlisted"))
+    needed = (F.col("left_n_shingles") + F.col("right_n_shingles")) * (similarity / (1 + similarity)) - 1e-6
+    apart = ((F.col("left_component") != F.col("right_component")) & (most >= needed)
+             & (both(F.least, "n_shingles") >= similarity * both(F.greatest, "n_shingles")))
+    # A pair that shares several shingles is taken from one of them.
+    once = F.coalesce(F.array_min(shared) == F.col("key"), F.lit(True))
     spread = rows.withColumn("key", F.explode("outside"))
     sharing = (side(spread, "left", "key").join(side(spread, "right", "key"), ["hub", "key"])
-               .filter(apart & (F.col("left_doc_id") < F.col("right_doc_id"))))
+               .filter((F.col("left_doc_id") < F.col("right_doc_id")) & apart & once))
 
     def size_class(n: F.Column) -> F.Column:  # steps of two percent
         return F.floor(F.log(F.greatest(n, F.lit(1.0))) / F.lit(float(np.log(1.02))))
 
     n = F.col("n_shingles").cast("double")
-    most = F.col("in_hub") * ((1 + similarity) / similarity) - n + 1e-6
-    asking = rows.filter(most >= similarity * n).withColumn(
-        "key", F.explode(F.sequence(size_class(similarity * n), size_class(most)))).withColumn("most", most)
-    smaller = (side(asking, "left", "key", "most").join(side(rows.withColumn("key", size_class(n)), "right", "key"), ["hub", "key"])
-               .filter(apart & (F.col("right_n_shingles") <= F.col("most"))))
-    pair = [F.least("left_doc_id", "right_doc_id").alias("left_id"), F.greatest("left_doc_id", "right_doc_id").alias("right_id")]
-    first = F.col("left_doc_id") < F.col("right_doc_id")
-    signatures = [F.when(first, F.col(a)).otherwise(F.col(b)).alias(name) for a, b, name in (
-        ("left_signature", "right_signature", "left_signature"), ("right_signature", "left_signature", "right_signature"))]
-    return sharing.select(*pair, *signatures).union(smaller.select(*pair, *signatures))
+    largest = F.col("in_hub") * ((1 + similarity) / similarity) - n + 1e-6
+    asking = rows.filter(largest >= similarity * n).withColumns({
+        "key": F.explode(F.sequence(size_class(similarity * n), size_class(largest))), "largest": largest})
+    smaller = (side(asking, "left", "key", "largest").join(side(rows.withColumn("key", size_class(n)), "right", "key"), ["hub", "key"])
+               .filter(apart & (F.col("right_n_shingles") <= F.col("largest"))))
+    pair = [both(F.least, "doc_id").alias("left_id"), both(F.greatest, "doc_id").alias("right_id")]
+    return sharing.select(*pair).union(smaller.select(*pair))
 
 
 def link_representatives(sets: DataFrame, documents: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -250,10 +263,10 @@ def link_representatives(sets: DataFrame, documents: DataFrame, size: int, simil
     open_rows = placed.join(apart, "band").join(hubs, "band")
     around = materialize(open_rows.filter("doc_id != hub").select(F.col("doc_id").alias("left_id"), F.col("hub").alias("right_id")).distinct(),
                          "open-members")
-    beyond = beyond_hub(around, texts, size, similarity).join(sets.select("doc_id", "n_shingles", "signature"), "doc_id")
+    beyond = beyond_hub(around, texts, size, similarity).join(sets.select("doc_id", "n_shingles"), "doc_id")
     beyond = materialize(beyond.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                          .withColumn("component", F.coalesce("component", "doc_id")), "beyond-hubs")
-    more = materialize(keep_alike(pairs_beyond_hubs(beyond, similarity), least).distinct(), "candidate-pairs")
+    more = materialize(pairs_beyond_hubs(beyond, similarity).distinct(), "candidate-pairs")
     if more.isEmpty():
         return components
     return connected_components(links.union(confirm(more, texts, size, similarity)))
