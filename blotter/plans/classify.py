@@ -55,7 +55,11 @@ SAVED_FOREST = T.StructType([T.StructField("tables_dir", T.StringType()), T.Stru
 def feature_rows(t: Tables, seed: int = DEFAULT_SEED) -> DataFrame:
     """Model rows with area, month, long category, arrest, label, split flag and coordinates."""
     rows = model_rows(t.incidents(), ["area", "month", "primary_type", "arrest", "latitude", "longitude"])
-    rows = with_offence_categories(rows, t.offence_categories(), short=None, long="category")
+    return features_of(rows, t.offence_categories(), seed)
+
+
+def features_of(model: DataFrame, categories: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    rows = with_offence_categories(model, categories, short=None, long="category")
     return rows.select(
         "incident_id", "area", "month", "category", "arrest",
         binary_label("arrest").alias("label"),
@@ -104,7 +108,11 @@ def fit_logistic(features: DataFrame) -> PipelineModel:
 
 
 def forest_test_scores(t: Tables) -> tuple[DataFrame, PipelineModel]:
-    features = staged_feature_rows(t)
+    return scores_of(staged_feature_rows(t))
+
+
+def scores_of(features: DataFrame) -> tuple[DataFrame, PipelineModel]:
+    """Test rows scored by a forest fitted on the training rows."""
     model = fit_forest(features)
     scored = score(model, features.filter(~F.col("is_train")))
     return scored, model
@@ -114,6 +122,11 @@ def with_status(scored: DataFrame) -> DataFrame:
     return scored.withColumn("status", prediction_status("label", "prediction"))
 
 
+def prediction_rows(scored: DataFrame) -> DataFrame:
+    return with_status(scored).select("incident_id", "category", "arrest", "label", "prediction",
+                                      "probability", "latitude", "longitude", "status")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -135,8 +148,7 @@ def arrest_forest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame
     """Fit the three-tree forest on training rows and score every test row."""
     scored, _ = forest_test_scores(Tables(spark, tables_dir))
     log.info("arrest forest: test AUC %s", roc_auc(scored))
-    return with_status(scored).select("incident_id", "category", "arrest", "label", "prediction",
-                                      "probability", "latitude", "longitude", "status")
+    return prediction_rows(scored)
 
 
 def arrest_logistic_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

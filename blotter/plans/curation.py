@@ -20,15 +20,18 @@ from blotter.operators.lookups import (
     with_offence_categories,
     with_theft_tier,
 )
+from blotter.operators.nearest import nearest_value
 from blotter.operators.populations import (
     current_rows,
     is_dated,
+    is_located,
     is_model_row,
+    located_rows,
     with_event_fields,
 )
 from blotter.plans.profiles import typed_profile
 from blotter.plans.sql import with_populations
-from blotter.session import scratch_path
+from blotter.session import materialize, scratch_path
 from blotter.sources.csv import read_incident_csv
 from blotter.sources.curated import IncidentStore, read_written
 from blotter.sources.history import VersionHistory
@@ -133,6 +136,26 @@ def enrich_incidents(spark: SparkSession, tables_dir: str, output: str | None =
     return spark.read.parquet(path)
 
 
+def fill_missing_areas(spark: SparkSession, tables_dir: str, output: str | None = None, metres: float = 1000.0) -> DataFrame:
+    """Give incidents without a valid area that of the nearest incident with one, if it is near enough.
+
+    Writes all current rows with ``has_area``, ``assigned_area`` and ``distance``
+    and returns those that have no area in the profile.  An incident between
+    equally near ones of different areas gets none.
+    """
+    t = Tables(spark, tables_dir)
+    path = _output(spark, output, "filled-areas")
+    valid = typed_profile(t.area_profiles()).filter("area IS NOT NULL").select(F.col("area").alias("valid_area")).distinct()
+    rows = current_rows(t.incidents()).join(valid, F.col("area") == F.col("valid_area"), "left")
+    rows = materialize(rows.withColumn("has_area", F.col("valid_area").isNotNull()).drop("valid_area"), "current-incidents")
+    asking = ~F.col("has_area") & is_located()
+    found = nearest_value(rows.filter(asking), located_rows(rows.filter("has_area")), "area", metres)
+    filled = rows.filter(asking).join(found.withColumnRenamed("area", "assigned_area"), ["latitude", "longitude"], "left")
+    filled = filled.unionByName(rows.filter(~asking), allowMissingColumns=True)
+    filled.select(*INCIDENT_COLUMNS, "has_area", "assigned_area", "distance").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).filter("NOT has_area").select("incident_id", "area", "assigned_area", "distance")
+
+
 def quarantine_reason() -> F.Column:
     expr = None
     for name, column in QUARANTINE_CHECKS:
@@ -232,3 +255,25 @@ SELECT incident_id, updated_on, date_text,
 FROM timed
 WHERE date_text IS NULL OR area IS NULL OR primary_type IS NULL OR arrest IS NULL OR event_time IS NULL
 """)
+
+FILL_MISSING_AREAS_SQL = with_populations("""
+, points AS (
+    SELECT incident_id, area, radians(latitude) AS lat, radians(longitude) AS lon,
+           area IS NOT NULL AND area IN (SELECT area FROM profile WHERE area IS NOT NULL) AS has_area,
+           latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude) AS located
+    FROM current_rows
+),
+near AS (
+    SELECT a.incident_id, b.area,
+           2 * 6371000 * asin(least(1, sqrt(pow(sin((a.lat - b.lat) / 2), 2)
+           + cos(a.lat) * cos(b.lat) * pow(sin((a.lon - b.lon) / 2), 2)))) AS distance
+    FROM points a JOIN points b ON NOT a.has_area AND a.located AND b.has_area AND b.located
+),
+nearest AS (
+    SELECT incident_id, min(area) AS area, min(distance) AS distance FROM (
+        SELECT *, min(distance) OVER (PARTITION BY incident_id) AS least FROM near WHERE distance <= 1000)
+    WHERE distance <= least + 0.0005 GROUP BY incident_id HAVING min(area) = max(area)
+)
+SELECT p.incident_id, p.area, n.area AS assigned_area, n.distance
+FROM points p LEFT JOIN nearest n ON n.incident_id = p.incident_id WHERE NOT p.has_area
+""")
