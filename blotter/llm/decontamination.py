@@ -9,7 +9,7 @@ found as well.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.text import hash_vocabulary, mix, slices, split_words, with_text_columns
+from blotter.llm.text import hash_vocabulary, mix, split_words, with_text_columns
+from blotter.session import materialize
 
 SEED_WORDS = 3
 PASSAGE_WORDS = 64
@@ -162,7 +163,9 @@ def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, least_sco
     exact copy; case, outer punctuation and line breaks don't count.
     ``first_word`` and ``last_word`` say where in the text the copy lies.  The
     benchmark is the set of questions asked of all documents: it is taken in
-    blocks of about ``block_bytes``, each held by the tasks as an index.  Items
+    blocks of about ``block_bytes``, each held by the tasks as an index.  After
+    each block but the last the documents are written with their matches so
+    far, so that tasks never hold more than one index.  Items
     of fewer than ``least_words`` words, null items and rows without an id
     match nothing; null and empty documents have no matches.
     """
@@ -181,5 +184,8 @@ def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, least_sco
         result = with_text_columns(
             result, f"{added[-1]} {MATCH_TYPE}",
             lambda texts, shared=shared: [pa.array(find_matches(shared.value, texts, least_score), kind)])
+        if block < blocks - 1:
+            result = materialize(result, "benchmark-matches")
+            shared.unpersist()
     result = result.withColumn("matches", F.flatten(F.array(*added))).drop(*added)
     return result if carry is None or "text" in carry else result.drop("text")
