@@ -149,8 +149,8 @@ def write_archives(pages: DataFrame, folder: str | None = None, archive_bytes: i
     return materialize(rows.mapInArrow(run, MANIFEST), "archive-manifest")
 
 
-def read_archives(manifest: DataFrame, with_payload: bool = True) -> DataFrame:
-    """All records of the archives in a manifest, read one archive at a time and task.
+def read_archives(manifest: DataFrame, with_payload: bool = True, per_task: int = 32) -> DataFrame:
+    """All records of the archives in a manifest; a task reads up to ``per_task`` archives, one after the other.
 
     Length and digest of a response come from the payload read back; those of a
     revisit, which has no payload, from its headers.
@@ -174,5 +174,7 @@ def read_archives(manifest: DataFrame, with_payload: bool = True) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, kind)
 
-    archives = max(1, manifest.count())
-    return manifest.select("path").repartition(archives).mapInArrow(run, schema)
+    archives = manifest.count()
+    # Fewer archives than that go to a task only while there are cores to spare.
+    tasks = max(-(-archives // per_task), min(archives, manifest.sparkSession.sparkContext.defaultParallelism), 1)
+    return manifest.select("path").repartition(tasks).mapInArrow(run, schema)

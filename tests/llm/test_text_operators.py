@@ -115,6 +115,14 @@ def test_archives_return_every_page(spark, tmp_path):
     assert {k: r.refers_to for k, r in found.items() if r.record_type == "revisit"} == {3: 1, 5: 2}
 
 
+def test_a_task_reads_several_archives(spark, tmp_path):
+    pages = spark.range(60).selectExpr("id AS page_id", "'http://a' AS url", "repeat(cast(id AS string), 99) AS html").coalesce(1)
+    manifest = warc.write_archives(pages, str(tmp_path / "w"), archive_bytes=100)
+    records = warc.read_archives(manifest, per_task=15)
+    assert manifest.count() == 60 and records.rdd.getNumPartitions() == 4
+    assert sorted(r.page_id for r in records.select("page_id").collect()) == list(range(60))
+
+
 def test_tokens_equal_the_public_library(spark, documents, nothing):
     from tokenizers import Tokenizer
     path = tokenizer_file()
@@ -227,6 +235,19 @@ def test_a_partial_copy_is_found_beside_a_whole_one(spark):
     assert {(r.doc_id, r.item_id, r.score) for r in found} == {(1, 7, 1.0), (2, 7, 0.5)}
 
 
+def test_large_benchmarks_are_taken_one_block_at_a_time(spark):
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(900)]
+    items = [(i, sentence(rng, vocabulary, 25)) for i in range(12)]
+    copies = spark.createDataFrame([(i, f"{items[i][1]} {items[-1 - i][1]}", "x") for i in range(12)], "doc_id long, text string, ` lang` string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole, blocks = (decontamination.with_benchmark_matches(copies, benchmark, block_bytes=size) for size in (1 << 20, 500))
+    assert blocks.columns == whole.columns == ["doc_id", "text", " lang", "matches"]
+    found = [{(r.doc_id, r.item_id, r.score) for r in df.select("doc_id", F.inline("matches")).collect()} for df in (whole, blocks)]
+    assert len(found[0]) == 24 and found[0] == found[1]
+    assert blocks._jdf.queryExecution().toString().split("== Physical Plan ==")[1].count("MapInArrow") == 1
+
+
 def test_near_duplicate_groups_match_all_pairs(spark, documents, nothing):
     rng = random.Random(9)
     vocabulary = [f"w{i}" for i in range(500)]
