@@ -12,6 +12,7 @@ import pytest
 from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
+from blotter.operators import near_repeats
 from blotter.operators.near_repeats import count_near_earlier
 from blotter.plans import classify, curation, forecast, patterns, rates, shifts
 from blotter.sources.history import VersionHistory
@@ -27,8 +28,9 @@ def metres(a, b) -> float:
     return 2 * 6_371_000 * math.asin(min(1, math.sqrt(h)))
 
 
-@pytest.mark.parametrize("lat,lon", [(41.8, -87.6), (0.0, 0.0), (-89.9995, 179.999)])
-def test_near_repeats_equal_all_pairs(spark, lat, lon):
+@pytest.mark.parametrize("lat,lon,crowd", [(41.8, -87.6, 32), (0.0, 0.0, 32), (-89.9995, 179.999, 32), (35.2643, 45.0, 3)])
+def test_near_repeats_equal_all_pairs(spark, monkeypatch, lat, lon, crowd):
+    monkeypatch.setattr(near_repeats, "CROWD", crowd)
     rng = random.Random(1)
     rows = []
     for i in range(500):  # crowded within 400 metres, so the circle cuts many spots
@@ -55,6 +57,16 @@ def test_a_very_busy_place_is_counted_without_pairs(spark):
     assert found.agg(F.count("*"), F.sum("near_earlier")).first() == (n - 1, n * (n - 1) // 2)
 
 
+def test_incidents_are_sent_to_few_squares(spark):
+    """Near repeats shuffle each incident about three times, wherever it happened."""
+    n = 3000
+    rows = spark.range(n).select(F.lit("A").alias("category"), (F.col("id") * 7919).alias("seconds"), F.lit(START).cast("timestamp_ntz").alias("event_time"),
+                                 F.col("id").alias("incident_id"), *[c.alias(a) for a, c in near_repeats.position(
+                                     F.lit(41.6) + F.rand(1) * 0.4, F.lit(-87.9) + F.rand(2) * 0.4).items()])
+    asking, sent = near_repeats._squares(rows, rows, 200.0, 14 * near_repeats.DAY)
+    assert asking.count() == n and n < sent.count() < 3.5 * n
+
+
 def test_late_versions_take_their_place(spark, small, tmp_path):
     feed = Tables(spark, small).incidents()
     parts = [feed.filter(F.pmod(F.xxhash64("incident_id", "updated_on"), F.lit(3)) == k) for k in range(3)]
