@@ -6,10 +6,9 @@ tells which ones the source has withdrawn: those that it no longer holds.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from blotter.operators.versions import latest_versions
 from blotter.sources.releases import Releases
@@ -18,19 +17,28 @@ from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 TABLE = "incidents"
 
 
+def digests(table: DataFrame, side: str) -> DataFrame:
+    """``incident_id``, its ``updated_on`` and 128 bits of a digest over all columns, named after ``side``.
+
+    Null differs from every value, and both zeros are one.
+    """
+    values = [(F.col(f.name) + F.lit(0.0)).alias(f.name) if f.dataType == DoubleType() else F.col(f.name) for f in INCIDENT_SCHEMA]
+    text = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
+    return table.select("incident_id", F.col("updated_on").alias(f"{side}_updated_on"), F.substring(F.unhex(F.sha2(text, 256)), 1, 16).alias(side))
+
+
 def changes_between(stored: DataFrame, export: DataFrame) -> DataFrame:
     """What turns one incident table into another: ``incident_id``, ``change``, ``old_updated_on``, ``new_updated_on``.
 
     Both hold one row per incident.  ``change`` is ``inserted``, ``deleted`` or
     ``updated``, the last where any column differs; null equals null, NaN equals NaN.
+    Rows are brought together by a digest of their columns, not whole.
     """
-    old, new = (table.select("incident_id", F.struct(*INCIDENT_COLUMNS).alias(side))
-                for table, side in ((stored, "old"), (export, "new")))
-    same = reduce(lambda a, b: a & b, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in INCIDENT_COLUMNS])
+    old, new = digests(stored, "old"), digests(export, "new")
+    same = (F.col("old") == F.col("new")) & F.col("old_updated_on").eqNullSafe(F.col("new_updated_on"))
     change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted").when(~same, "updated")
     return (old.join(new, "incident_id", "full").withColumn("change", change).filter("change IS NOT NULL")
-            .select("incident_id", "change", F.col("old.updated_on").alias("old_updated_on"),
-                    F.col("new.updated_on").alias("new_updated_on")))
+            .select("incident_id", "change", "old_updated_on", "new_updated_on"))
 
 
 class IncidentMirror:

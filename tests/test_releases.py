@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from blotter.operators.nearest import nearest_value
 from blotter.plans import dashboard, distributions
 from blotter.plans.regression import income_regression
-from blotter.sources.mirror import IncidentMirror
+from blotter.sources.mirror import IncidentMirror, changes_between, digests
 from blotter.sources.releases import Releases
-from blotter.sources.tables import INCIDENT_COLUMNS, Tables
+from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA, Tables
 
 
 def rows(df):
@@ -46,6 +47,18 @@ def test_the_mirror_equals_its_last_download(spark, small, tmp_path):
     assert mirror.sync(export.orderBy(F.rand(3))).count() == 0
 
 
+def test_rows_are_compared_by_a_short_digest_of_all_columns(spark):
+    then = dt.datetime(2024, 1, 1, 0, 0, 0, 1)
+    base = {"incident_id": 1, "case_number": "A", "block": None, "latitude": 0.0, "longitude": float("nan"), "updated_on": then}
+    # Made-up changes: each value replaces one of the row above.
+    changed = [{}, {"latitude": -0.0}, {"case_number": "a"}, {"case_number": None}, {"case_number": "A "}, {"block": ""}, {"block": "null"},
+               {"case_number": None, "block": "A"}, {"longitude": None}, {"latitude": 1e-300}, {"arrest": False}, {"updated_on": then.replace(microsecond=2)}]
+    old = spark.createDataFrame([tuple((base | {"incident_id": k}).get(c) for c in INCIDENT_COLUMNS) for k in range(len(changed))], INCIDENT_SCHEMA)
+    new = spark.createDataFrame([tuple((base | {"incident_id": k} | c).get(n) for n in INCIDENT_COLUMNS) for k, c in enumerate(changed)], INCIDENT_SCHEMA)
+    assert sorted((r.incident_id, r.change) for r in changes_between(old, new).collect()) == [(k, "updated") for k in range(2, len(changed))]
+    assert {len(r.old) for r in digests(old, "old").collect()} == {16}
+
+
 def test_a_failed_download_leaves_the_mirror_as_it_was(spark, small, tmp_path):
     feed = Tables(spark, small).incidents()
     mirror = IncidentMirror(spark, str(tmp_path))
