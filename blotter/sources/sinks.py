@@ -11,6 +11,9 @@ def json_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.select(F.to_json(F.struct(*(columns or df.columns))).alias("value"))
 
 
-def write_json_lines(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Write rows as a JSON-lines folder, one object per line, written in parallel by every task."""
-    json_records(df, columns).write.mode("overwrite").text(path)
+def write_json_lines(df: DataFrame, path: str, columns: list[str] | None = None, compression: str = "gzip") -> None:
+    """Write rows as a JSON-lines folder, one object per line, written in parallel by every task.
+
+    Names and keys repeat in every line, so files are compressed; ``compression="none"`` writes plain text.
+    """
+    json_records(df, columns).write.mode("overwrite").text(path, compression=compression)

@@ -42,3 +42,4 @@ def test_json_lines_leave_out_nulls(spark, tmp_path):
     lines = sorted((json.loads(r.value) for r in spark.read.text(str(tmp_path / "json")).collect()),
                    key=lambda o: o["id"])
     assert lines == [{"id": 1, "text": "A ,b"}, {"id": 2, "x": 1.5}]
+    assert all(file.endswith(".gz") for file in spark.read.text(str(tmp_path / "json")).inputFiles())
