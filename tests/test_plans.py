@@ -69,3 +69,13 @@ def test_profile_join_is_broadcast_after_aggregation(spark, small):
     assert "SortMergeJoin" not in text
     # The counts below the join are already aggregated per (area, period).
     assert "HashAggregate(keys=[area" in text[join:]
+
+
+def test_many_points_are_clustered_in_small_parts(spark, monkeypatch):
+    points = spark.range(5000).select(F.col("id").alias("incident_id"), (F.col("id") % 70).cast("double").alias("latitude"), F.rand(1).alias("longitude"))
+    assert spatial.in_small_parts(points) is points
+    monkeypatch.setattr(spatial, "POINTS_PER_TASK", 250)
+    sizes = [r["count"] for r in spatial.in_small_parts(points).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 20 and sum(sizes) == 5000 and max(sizes) < 2 * 250
+    assigned, centres = spatial.clusters_of(points)
+    assert assigned.count() == 5000 and len(centres) == 4
