@@ -34,8 +34,10 @@ class VersionHistory:
         A version is valid from its publication to that of the next one;
         ``valid_to`` of the latest is null.
         """
-        stored = read_written(self.spark, self.root, INCIDENT_SCHEMA).dropDuplicates(VERSION_KEY)
         order = Window.partitionBy("incident_id").orderBy("updated_on")
+        # Versions that came with several deliveries lie side by side in this order, so one shuffle does for all.
+        repeated = (F.row_number().over(order) > 1) & F.lag("updated_on").over(order).eqNullSafe(F.col("updated_on"))
+        stored = read_written(self.spark, self.root, INCIDENT_SCHEMA).withColumn("repeated", repeated).filter("NOT repeated")
         following = F.lead("updated_on").over(order)
         others = [c for c in INCIDENT_COLUMNS if c not in VERSION_KEY]
         return stored.select("incident_id", F.row_number().over(order).alias("version"), F.col("updated_on").alias("valid_from"),

@@ -77,6 +77,8 @@ def test_late_versions_take_their_place(spark, small, tmp_path):
         pieces.add(parts[k], f"part-{k}")
     expected = [tuple(r) for r in whole.versions().collect()]
     assert_same_rows([tuple(r) for r in pieces.versions().collect()], expected)
+    plan = pieces.versions()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # the whole rows are shuffled once
     moment = F.lit(dt.datetime(2015, 6, 1)).cast("timestamp_ntz")
     then = curation.current_rows(feed.filter(F.col("updated_on") <= moment)).select(*INCIDENT_COLUMNS)
     assert_same_rows([tuple(r) for r in pieces.as_of(moment).collect()], [tuple(r) for r in then.collect()])
