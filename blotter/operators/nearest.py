@@ -1,7 +1,7 @@
 """The nearest of many points, found by descending a grid.
 
 Cells of about a kilometre within reach of an asking point come first.  The
-box around a cell's points tells how near and how far they can be; only cells
+sides of a cell tell how near and how far its points can be; only cells
 that may hold the nearest point are opened, and their quarters looked at in the
 same way.  Points are compared in the smallest cells alone, so a crowded
 neighbourhood is passed over without reading its points.
@@ -17,25 +17,39 @@ from blotter.session import materialize
 
 #: Sides of the cells in metres, each four times the next.
 SIDES = (1024, 256, 64, 16)
+#: More than the smallest cells along an axis, through the whole earth.
+PLACES = 2 ** 21
 #: Points whose distances differ by less than this many metres are equally near.
 EQUAL = 5e-4
 
 
-def _cell(side: int) -> Column:
-    return F.struct(*[F.floor(F.col(a) / side).alias(a) for a in AXES])
+def _number(places: list[Column]) -> Column:
+    """One number for the cell at these places along the axes."""
+    x, y, z = (p + PLACES // 2 for p in places)
+    return (x * PLACES + y) * PLACES + z
+
+
+def _places(cell: str) -> list[Column]:
+    """The places along the axes that a cell's number stands for."""
+    return [F.shiftright(cell, bits) % PLACES - PLACES // 2 for bits in (42, 21, 0)]
 
 
 def _squares(parts: list[Column]) -> Column:
     return F.sqrt(sum((p * p for p in parts[1:]), parts[0] * parts[0]))
 
 
-def _may_be_nearest(asked: DataFrame, reach: float) -> DataFrame:
-    """Drop the cells that are out of reach, or wholly farther away than some other cell's points."""
-    gaps = [F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)) for a in AXES]
-    ends = [F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in AXES]
-    farthest = F.min(_squares(ends)).over(Window.partitionBy("latitude", "longitude"))
-    return (asked.withColumns({"least": _squares(gaps), "bound": F.least(farthest, F.lit(reach)) + EQUAL})
-            .filter("least <= bound").select("latitude", "longitude", *AXES, "cell"))
+def _may_be_nearest(asked: DataFrame, side: int, reach: float) -> DataFrame:
+    """Drop the cells that are out of reach, or wholly farther away than some other cell.
+
+    Positions go from shuffle to shuffle in degrees only.
+    """
+    at = list(position("latitude", "longitude").values())
+    low = [place * side for place in _places("cell")]
+    least = _squares([F.greatest(b - a, a - b - side, F.lit(0.0)) for a, b in zip(at, low)])
+    most = _squares([F.greatest(a - b, b + side - a) for a, b in zip(at, low)])
+    asked = asked.select("latitude", "longitude", "cell", least.alias("least"), most.alias("most")).filter(F.col("least") <= reach + EQUAL)
+    farthest = F.min("most").over(Window.partitionBy("latitude", "longitude"))
+    return asked.withColumn("farthest", farthest).filter(F.col("least") <= F.col("farthest") + EQUAL).select("latitude", "longitude", "cell")
 
 
 def nearest_value(asking: DataFrame, points: DataFrame, value: str, metres: float) -> DataFrame:
@@ -52,19 +66,25 @@ def nearest_value(asking: DataFrame, points: DataFrame, value: str, metres: floa
     points = (points.filter(F.col(value).isNotNull()).groupBy("latitude", "longitude")
               .agg(F.min(value).alias("first"), F.max(value).alias("last"))
               .select("first", "last", *[c.alias(a) for a, c in axes.items()]).filter(on_earth))
-    points = materialize(points.withColumn("cell", _cell(SIDES[-1])), "points")
+    points = materialize(points.withColumn("cell", _number([F.floor(F.col(a) / SIDES[-1]) for a in AXES])), "points")
     asking = asking.select("latitude", "longitude").distinct().withColumns(axes).filter(on_earth)
 
-    bounds = [f(a).alias(f"{name}_{a}") for a in AXES for name, f in (("low", F.min), ("high", F.max))]
     reach = chord(metres)
     for a in AXES:
         around = F.sequence(F.floor((F.col(a) - reach) / SIDES[0]), F.floor((F.col(a) + reach) / SIDES[0]))
         asking = asking.withColumn(f"cell_{a}", F.explode(around))
-    asking = asking.withColumn("parent", F.struct(*[F.col(f"cell_{a}").alias(a) for a in AXES]))
-    for level, side in enumerate(SIDES):
-        parent = _cell(SIDES[max(level - 1, 0)])
-        cells = points.groupBy(_cell(side).alias("cell"), parent.alias("parent")).agg(*bounds)
-        asking = _may_be_nearest(asking.join(cells, "parent"), reach).withColumnRenamed("cell", "parent")
+    asking = asking.withColumn("parent", _number([F.col(f"cell_{a}") for a in AXES]))
+    # Each level is made of the next smaller cells, not of the points.
+    levels = [materialize(points.select("cell").distinct(), "cells")]
+    for larger, side in zip(SIDES[-2::-1], SIDES[:0:-1]):
+        parent = _number([F.floor(place * side / larger) for place in _places("cell")])
+        levels[-1] = levels[-1].withColumn("parent", parent)
+        levels.append(levels[-1].select(F.col("parent").alias("cell")).distinct())
+    levels[-1] = levels[-1].withColumn("parent", F.col("cell"))
+    asking = asking.select("latitude", "longitude", "parent")
+    for cells, side in zip(reversed(levels), SIDES):
+        asking = _may_be_nearest(asking.join(cells, "parent"), side, reach).withColumnRenamed("cell", "parent")
+    asking = asking.withColumns(axes)
 
     apart = _squares([F.col(f"asking.{a}") - F.col(f"points.{a}") for a in AXES])
     found = (asking.alias("asking").join(points.alias("points"), F.col("parent") == F.col("points.cell"))

@@ -10,6 +10,7 @@ import pytest
 from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
+from blotter.operators import nearest
 from blotter.operators.nearest import nearest_value
 from blotter.plans import dashboard, distributions
 from blotter.plans.regression import income_regression
@@ -113,6 +114,12 @@ def test_nearest_value_equals_all_pairs(spark, lat, lon):
         assert found[a][0] == value and found[a][1] == pytest.approx(distance, abs=1e-4)
 
 
+def test_cells_are_single_numbers_that_give_their_places_back(spark):
+    places = [(0, 0, 0), (-398_188, 398_187, -1), (5, -7, 398_187), (-1, -1, -398_188)]
+    cells = spark.createDataFrame(places, "x long, y long, z long").withColumn("cell", nearest._number([F.col(a) for a in "xyz"]))
+    assert sorted(rows(cells.select(*nearest._places("cell")))) == sorted(places)
+
+
 def test_a_crowded_neighbourhood_is_not_paired_point_by_point(spark):
     """Thirty thousand asking points beside thirty thousand others would make 900 million pairs."""
     n = 30_000
