@@ -11,7 +11,7 @@ Large groups of copies are not compared pair by pair: equal sets are folded
 into one first, and members of a band are compared with its hub, the document
 that shares bands with most others.  In a family of edited copies that is the
 text closest to all of them.  Bands that still hold separate components after
-that are searched by what their members share outside the hub.
+that are searched by the differences from the hub that their members share.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,8 +38,6 @@ RANGES, LOW_BITS = 1024, 4
 CHANCE = 1 / (2 ** LOW_BITS - 1)
 #: Pairs that fill fewer ranges than this are not estimated: one shared range would count too much.
 LEAST_FILLED = 64
-#: Lists of up to this many shingles outside a hub are compared while pairs are formed.
-SHORT_LIST = 64
 #: Odd multipliers and offsets of the hash functions.
 _SEEDS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 MULTIPLIERS, OFFSETS = _SEEDS[:HASHES, None] | np.uint64(1), _SEEDS[HASHES:, None]
@@ -164,70 +162,55 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) ->
     return compare_sets(pairs, texts, size, "", alike)
 
 
-def beyond_hub(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """``doc_id``, ``hub``, ``in_hub`` (shingles shared with it) and ``outside``, some of those that the hub lacks.
+def beside_hub(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``hub``, both set sizes and ``differing``, the shingles that only one of the two has."""
 
-    Documents that are linked share at least ``similarity`` of the larger set.
-    What the hub cannot give of that must be shared outside it, so it is
-    enough to list as many of the outside shingles, in one order for all, as
-    leave out one less than that number.
-    """
-
-    def outside(a: np.ndarray, hub: np.ndarray) -> tuple:
-        own = np.setdiff1d(a, hub, assume_unique=True)
-        in_hub = len(a) - len(own)
-        needed = max(int(np.ceil(similarity * len(a) - in_hub - 1e-9)), 1)
-        return in_hub, own[:max(len(own) - needed + 1, 0)].view(np.int64).tolist()
+    def differing(a: np.ndarray, hub: np.ndarray) -> tuple:
+        return len(a), len(hub), np.setxor1d(a, hub, assume_unique=True).view(np.int64).tolist()
 
-    return (compare_sets(pairs, texts, size, ", in_hub long, outside array<long>", outside)
+    return (compare_sets(pairs, texts, size, ", n_shingles long, n_hub long, differing array<long>", differing)
             .withColumnsRenamed({"left_id": "doc_id", "right_id": "hub"}))
 
 
-def pairs_beyond_hubs(rows: DataFrame, similarity: float) -> DataFrame:
+def pairs_beside_hubs(rows: DataFrame, similarity: float) -> DataFrame:
     """``left_id``, ``right_id`` that may be linked though one of them is not linked to their hub.
 
-    ``rows`` has ``doc_id``, ``hub``, ``component``, ``n_shingles``, ``in_hub`` and
-    ``outside``.  If all that x and y share lies inside the hub, x is at least
-    as similar to the hub as to y, unless y is the smaller set.  A pair thus
-    shares a shingle outside the hub, or y is so small that the hub's part of x
-    could suffice.  Where many copies share an edit, a pair still needs enough
-    in common: no more than the smaller part inside the hub and what their
-    lists outside it share.
+    ``rows`` has ``component`` and the columns of :func:`beside_hub`.  Two sets
+    differ by what differs from the hub in one of them only, so a link needs
+    a number of differences in common.  The rarest of these comes early in
+    both sets' differences, sorted from rare to frequent: the last ones, less
+    in number than must be shared, need no search.  An edit that a large
+    family has in common is thus left out where it cannot make a link alone.
     """
-    columns = ["doc_id", "component", "n_shingles", "in_hub", "unlisted", "listed", "short_list"]
-    listed = F.size("outside")
-    rows = rows.withColumns({"listed": listed, "unlisted": F.col("n_shingles") - F.col("in_hub") - listed,
-                             "short_list": F.when(listed <= SHORT_LIST, F.col("outside"))})
-
-    def side(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        return rows.select("hub", *keys, *[F.col(c).alias(f"{name}_{c}") for c in columns])
-
-    def both(f, column: str) -> F.Column:
+    allowed = (1 - similarity) / (1 + similarity)  # differences per shingle of two linked sets
+    n, n_hub, size = F.col("n_shingles"), F.col("n_hub"), F.col("n_differing")
+    # What must be shared with a set that is not linked to the hub, and by such a set with any other.
+    with_stray = F.greatest((size + allowed * (n_hub - n)) / 2 - 1e-6, F.lit(1.0))
+    by_stray = F.greatest((size - allowed * (n_hub + n)) / 2 - 1e-6, F.lit(1.0))
+    columns = ["doc_id", "component", "n_shingles", "n_differing", "stray", "early", "after"]
+
+    spread = rows.select("hub", "doc_id", "component", "n_shingles", "n_hub", F.size("differing").alias("n_differing"),
+                         F.explode("differing").alias("key"))
+    common = spread.groupBy("hub", "key").agg(F.count("*").alias("frequency")).filter("frequency > 1")
+    from_last = Window.partitionBy("hub", "doc_id").orderBy(F.desc("frequency"), F.desc("key"))
+    # ``after`` counts the differences that follow; those of one document alone come before all others.
+    placed = (spread.join(common, ["hub", "key"]).withColumn("after", F.row_number().over(from_last) - 1)
+              .withColumns({"stray": size > allowed * (n + n_hub) - 1e-6, "early": F.col("after") + 1 >= with_stray})
+              .filter(F.col("early") | (F.col("stray") & (F.col("after") + 1 >= by_stray))))
+    placed = materialize(placed.select("hub", "key", *columns), "shared-differences")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("hub", "key", *[F.col(c).alias(f"{name}_{c}") for c in columns])
+
+    def both(f, column: str) -> Column:
         return f(f"left_{column}", f"right_{column}")
 
-    shared = F.array_intersect("left_short_list", "right_short_list")
-    most = (both(F.least, "in_hub") + F.coalesce(F.when(shared.isNotNull(), F.size(shared)), both(F.least, "listed"))
-            + F.col("left_unlisted") + F.col("right_unlisted"))
-    needed = (F.col("left_n_shingles") + F.col("right_n_shingles")) * (similarity / (1 + similarity)) - 1e-6
-    apart = ((F.col("left_component") != F.col("right_component")) & (most >= needed)
-             & (both(F.least, "n_shingles") >= similarity * both(F.greatest, "n_shingles")))
-    # A pair that shares several shingles is taken from one of them.
-    once = F.coalesce(F.array_min(shared) == F.col("key"), F.lit(True))
-    spread = rows.withColumn("key", F.explode("outside"))
-    sharing = (side(spread, "left", "key").join(side(spread, "right", "key"), ["hub", "key"])
-               .filter((F.col("left_doc_id") < F.col("right_doc_id")) & apart & once))
-
-    def size_class(n: F.Column) -> F.Column:  # steps of two percent
-        return F.floor(F.log(F.greatest(n, F.lit(1.0))) / F.lit(float(np.log(1.02))))
-
-    n = F.col("n_shingles").cast("double")
-    largest = F.col("in_hub") * ((1 + similarity) / similarity) - n + 1e-6
-    asking = rows.filter(largest >= similarity * n).withColumns({
-        "key": F.explode(F.sequence(size_class(similarity * n), size_class(largest))), "largest": largest})
-    smaller = (side(asking, "left", "key", "largest").join(side(rows.withColumn("key", size_class(n)), "right", "key"), ["hub", "key"])
-               .filter(apart & (F.col("right_n_shingles") <= F.col("largest"))))
-    pair = [both(F.least, "doc_id").alias("left_id"), both(F.greatest, "doc_id").alias("right_id")]
-    return sharing.select(*pair).union(smaller.select(*pair))
+    needed = (F.col("left_n_differing") + F.col("right_n_differing")
+              - allowed * (F.col("left_n_shingles") + F.col("right_n_shingles"))) / 2 - 1e-6
+    once = ~F.col("right_stray") | (F.col("left_early") & (F.col("left_doc_id") < F.col("right_doc_id")))
+    found = (side(placed.filter("stray"), "left").join(side(placed.filter("early"), "right"), ["hub", "key"])
+             .filter(once & (F.col("left_component") != F.col("right_component")) & (both(F.least, "after") + 1 >= needed)))
+    return found.select(both(F.least, "doc_id").alias("left_id"), both(F.greatest, "doc_id").alias("right_id"))
 
 
 def link_representatives(sets: DataFrame, documents: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -255,7 +238,7 @@ def link_representatives(sets: DataFrame, documents: DataFrame, size: int, simil
     links = materialize(confirm(stars, texts, size, similarity), "confirmed-pairs")
     components = connected_components(links)
 
-    # Bands whose members are still apart: compare those that have something in common besides the hub.
+    # Bands whose members are still apart: compare those that differ from the hub in the same way.
     placed = (members.select("band", "doc_id").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
@@ -263,10 +246,9 @@ def link_representatives(sets: DataFrame, documents: DataFrame, size: int, simil
     open_rows = placed.join(apart, "band").join(hubs, "band")
     around = materialize(open_rows.filter("doc_id != hub").select(F.col("doc_id").alias("left_id"), F.col("hub").alias("right_id")).distinct(),
                          "open-members")
-    beyond = beyond_hub(around, texts, size, similarity).join(sets.select("doc_id", "n_shingles"), "doc_id")
-    beyond = materialize(beyond.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                         .withColumn("component", F.coalesce("component", "doc_id")), "beyond-hubs")
-    more = materialize(pairs_beyond_hubs(beyond, similarity).distinct(), "candidate-pairs")
+    beside = materialize(beside_hub(around, texts, size).join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                         .withColumn("component", F.coalesce("component", "doc_id")), "beside-hubs")
+    more = materialize(pairs_beside_hubs(beside, similarity).distinct(), "candidate-pairs")
     if more.isEmpty():
         return components
     return connected_components(links.union(confirm(more, texts, size, similarity)))

@@ -280,6 +280,30 @@ def test_near_duplicate_groups_match_all_pairs(spark, documents, nothing):
     assert near_duplicates.group_near_duplicates(nothing).count() == 0
 
 
+def test_a_widespread_edit_alone_makes_no_candidate_pairs(spark):
+    rng = random.Random(5)
+    hub, edit = set(range(100)), set(range(100, 105))
+    sets = {i: hub - set(range(5)) | edit for i in range(300)}
+    for i in sets:  # edits of their own, and for every tenth member most of its predecessor's
+        for k in range(rng.randint(2, 4)):
+            at = rng.randrange(1, 20) * 5
+            sets[i] = sets[i] - set(range(at, at + 5)) | {1000 * (i + 1) + 5 * k + j for j in range(5)}
+        if i % 10 == 9:
+            sets[i] = set(sorted(sets[i - 1])[1:])
+    rows = [(i, -1, i, len(s), len(hub), sorted(s ^ hub)) for i, s in sets.items()]
+    found = near_duplicates.pairs_beside_hubs(spark.createDataFrame(
+        rows, "doc_id long, hub long, component long, n_shingles long, n_hub long, differing array<long>"), 0.8)
+    pairs = {tuple(r) for r in found.collect()}
+
+    def linked(a: set, b: set) -> bool:
+        return 100 * len(a & b) >= 80 * len(a | b)
+
+    expected = {(a, b) for a in sets for b in sets if a < b and linked(sets[a], sets[b])
+                and not (linked(sets[a], hub) and linked(sets[b], hub))}
+    assert len(expected) >= 30 and expected <= pairs
+    assert len(pairs) < 2000  # of 44,850 that share the edit
+
+
 def test_short_texts_with_a_word_added_are_linked(spark):
     texts = [[f"w{i}x{k}" for k in range(6)] for i in range(1500)]
     rows = [(2 * i + more, " ".join(words[:5 + more])) for i, words in enumerate(texts) for more in (0, 1)]
