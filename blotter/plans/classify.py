@@ -29,7 +29,7 @@ from blotter.functions.geo import map_cell
 from blotter.functions.labels import binary_label, prediction_status
 from blotter.functions.split import DEFAULT_SEED, is_train
 from blotter.operators.lookups import with_offence_categories
-from blotter.operators.frames import cap_rows, require_present
+from blotter.operators.frames import cap_rows, in_small_parts, require_present
 from blotter.operators.metrics import confusion_counts, roc_auc
 from blotter.operators.populations import model_rows
 from blotter.plans.sql import with_populations
@@ -45,6 +45,8 @@ FOREST_TREES = 3
 FOREST_DEPTH = 5
 FOREST_BINS = 32
 FOREST_SEED = DEFAULT_SEED
+#: Fitting a forest holds training rows in memory by task, in ten times the room they have in a file.
+ROWS_PER_TASK = 500_000
 LOGISTIC_ITERATIONS = 100
 SAMPLE_ROWS = 500
 
@@ -100,7 +102,8 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def fit_forest(features: DataFrame) -> PipelineModel:
-    return forest_pipeline().fit(features.filter(F.col("is_train")))
+    training = features.filter(F.col("is_train")).select("incident_id", "area", "month", "category", "label")
+    return forest_pipeline().fit(in_small_parts(training, ROWS_PER_TASK, "incident_id"))
 
 
 def fit_logistic(features: DataFrame) -> PipelineModel:

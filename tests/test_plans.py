@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.plans import distributions, quality, rates, spatial
+from blotter.plans import classify, distributions, quality, rates, spatial
 from blotter.sources.tables import Tables
 
 
@@ -79,3 +81,19 @@ def test_many_points_are_clustered_in_small_parts(spark, monkeypatch):
     assert len(sizes) == 20 and sum(sizes) == 5000 and max(sizes) < 2 * 250
     assigned, centres = spatial.clusters_of(points)
     assert assigned.count() == 5000 and len(centres) == 4
+
+
+def test_points_of_one_large_task_are_dealt_out(spark, monkeypatch):
+    points = spark.range(0, 1000, 1, 1).withColumnRenamed("id", "incident_id")
+    monkeypatch.setattr(spatial, "POINTS_PER_TASK", 300)  # fewer than a task has, more than the cores' share
+    assert spatial.in_small_parts(points).rdd.getNumPartitions() == 4
+
+
+def test_forest_is_fitted_in_small_parts(spark, small, monkeypatch):
+    features = classify.staged_feature_rows(Tables(spark, small))
+    parts = []
+    monkeypatch.setattr(classify, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(classify, "forest_pipeline", lambda: SimpleNamespace(fit=parts.append))
+    classify.fit_forest(features)
+    sizes = [r["count"] for r in parts[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == features.filter("is_train").count() > 1000 and max(sizes) < 2 * 100
