@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import classify, distributions, quality, rates, spatial
-from blotter.sources.tables import Tables
+from blotter.sources.tables import INCIDENT_SCHEMA, Tables
 
 
 def plan(df) -> str:
@@ -89,6 +89,19 @@ def test_points_of_one_large_task_are_dealt_out(spark, monkeypatch):
     assert spatial.in_small_parts(points).rdd.getNumPartitions() == 4
 
 
+@pytest.mark.parametrize("job", [spatial.spatial_cluster_sample], ids=lambda j: j.__name__)
+def test_cluster_reports_fit_points_in_small_parts(spark, tmp_path, monkeypatch, job):
+    known = {"incident_id": F.col("id"), "latitude": F.col("id") % 70, "longitude": F.rand(1), "updated_on": F.lit("2024-03-01")}
+    feed = spark.range(3000).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in INCIDENT_SCHEMA])
+    feed.write.parquet(f"{tmp_path}/incident_reports.parquet")
+    fit, fitted = spatial.fit_clusters, []
+    monkeypatch.setattr(spatial, "POINTS_PER_TASK", 250)
+    monkeypatch.setattr(spatial, "fit_clusters", lambda points: fitted.append(points) or fit(points))
+    job(spark, str(tmp_path)).collect()
+    sizes = [r["count"] for r in fitted[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 2 * 250
+
+
 def test_forest_is_fitted_in_small_parts(spark, small, monkeypatch):
     features = classify.staged_feature_rows(Tables(spark, small))
     parts = []
