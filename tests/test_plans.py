@@ -89,7 +89,7 @@ def test_points_of_one_large_task_are_dealt_out(spark, monkeypatch):
     assert spatial.in_small_parts(points).rdd.getNumPartitions() == 4
 
 
-@pytest.mark.parametrize("job", [spatial.spatial_cluster_sample], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [spatial.spatial_cluster_sample, spatial.spatial_cluster_summary], ids=lambda j: j.__name__)
 def test_cluster_reports_fit_points_in_small_parts(spark, tmp_path, monkeypatch, job):
     known = {"incident_id": F.col("id"), "latitude": F.col("id") % 70, "longitude": F.rand(1), "updated_on": F.lit("2024-03-01")}
     feed = spark.range(3000).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in INCIDENT_SCHEMA])
